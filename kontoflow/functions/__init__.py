@@ -13,7 +13,9 @@ from kontoflow.functions.ledger_fields import (
 )
 from kontoflow.functions.text import (
     bucket,
-    bucket_counts,
+    run_counts,
+    run_ends,
+    sorted_buckets,
     java_bytes_hash,
     java_string_hash,
     split_of,
@@ -23,7 +25,9 @@ from kontoflow.functions.text import (
 
 __all__ = [
     "bucket",
-    "bucket_counts",
+    "run_counts",
+    "run_ends",
+    "sorted_buckets",
     "comma_cents",
     "field",
     "first_word",

@@ -46,27 +46,34 @@ def bucket(term: Column, num_features: int) -> Column:
     return F.pmod(F.hash(term), F.lit(int(num_features))).cast("int")
 
 
-def bucket_counts(words: Column, num_features: int) -> Column:
-    """Per-document term frequencies as an array of ``struct(bucket, tf)``.
+def sorted_buckets(words: Column, num_features: int) -> Column:
+    """Buckets of all tokens of a document, in ascending order."""
+    return F.array_sort(F.transform(words, lambda t: bucket(t, num_features)))
 
-    Buckets of all tokens are sorted and run-length counted inside the row, so
-    term frequencies need no shuffle: colliding terms add up and every bucket
-    appears once, in ascending order. An empty token list gives [].
-    """
-    b = F.array_sort(F.transform(words, lambda t: bucket(t, num_features)))
-    n = F.size(b)
+
+def run_ends(sorted_b: Column) -> Column:
+    """1-based positions where a run of equal values ends in a sorted array."""
+    n = F.size(sorted_b)
     ends = F.filter(
         F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i == n) | (F.element_at(b, i) != F.element_at(b, i + 1)),
+        lambda i: (i == n) | (F.element_at(sorted_b, i) != F.element_at(sorted_b, i + 1)),
     )
-    runs = F.transform(
+    return F.when(n > 0, ends).otherwise(F.array().cast("array<int>"))
+
+
+def run_counts(sorted_b: Column, ends: Column, value: str = "bucket", count: str = "tf") -> Column:
+    """``struct(value, count)`` per run, given a sorted array and its run ends.
+
+    Both arguments must be plain column references: they are read inside
+    lambdas, and a column is evaluated once per row, not once per element.
+    """
+    return F.transform(
         ends,
         lambda e, j: F.struct(
-            F.element_at(b, e).alias("bucket"),
-            (e - F.when(j == 0, F.lit(0)).otherwise(F.element_at(ends, j))).cast("long").alias("tf"),
+            F.element_at(sorted_b, e).alias(value),
+            (e - F.when(j == 0, F.lit(0)).otherwise(F.element_at(ends, j))).cast("long").alias(count),
         ),
     )
-    return F.when(n > 0, runs).otherwise(F.array().cast("array<struct<bucket:int,tf:bigint>>"))
 
 
 def java_string_hash(s: Column) -> Column:
