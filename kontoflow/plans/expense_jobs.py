@@ -22,6 +22,7 @@ from kontoflow.operators import features as fx
 from kontoflow.operators import naive_bayes as nb
 from kontoflow.operators.labels import clean_labels, same_booking_groups
 from kontoflow.session import fresh_folder, read_table
+from kontoflow.sources.delimited import round_trip
 
 #: Hash width of the expense classifier's features.
 EXPENSE_WIDTH = 100_000
@@ -285,11 +286,16 @@ def score_texts(
     return nb.predict(classes, likelihoods, targets.select("id", "bucket", "weight"))
 
 
+def unlabelled_expense_targets(df: DataFrame) -> DataFrame:
+    """Expense bookings nobody has annotated yet (label NULL or '')."""
+    return df.where(~F.coalesce(_is_labelled(), F.lit(False)) & _is_expense())
+
+
 def predict_unlabelled_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """Suggested classes for expenses nobody has annotated, from a model on all annotated ones."""
     df = _annotated(spark, folder)
     rows, _, classes, likelihoods = _full_model(df)
-    targets = rows.where(~_is_labelled() & F.col("is_expense")).select(
+    targets = rows.where(~F.coalesce(_is_labelled(), F.lit(False)) & F.col("is_expense")).select(
         F.col("booking_id").alias("id"), "bucket", "weight"
     )
     scored = nb.predict(classes, likelihoods, targets)
@@ -347,3 +353,9 @@ def classify_expenses_clean_labels(spark: SparkSession, folder: str) -> DataFram
     examples = clf.examples_long(rows, "booking_id", F.col("class"), F.col("is_example"))
     run = clf.fit_and_score(examples, EXPENSE_WIDTH, 1.0, SPLIT_SEED, TRAIN_SHARE)
     return clf.accuracy_row(examples, run.predictions, SPLIT_SEED, TRAIN_SHARE)
+
+
+def stage_annotated_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Annotated bookings exported as ';' files with a header, read back as text."""
+    target = fresh_folder(spark, "annotated-csv")
+    return round_trip(spark, _annotated(spark, folder), target)
