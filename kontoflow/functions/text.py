@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 # Java's \s: space, tab, line feed, vertical tab, form feed, carriage return.
 TOKEN_SEPARATOR = r"[ \t\n\x0B\f\r]"
 
-_EMPTY_TOKENS = F.array().cast("array<string>")
 
 
 def tokens(text: Column) -> Column:
@@ -34,9 +33,10 @@ def tokens(text: Column) -> Column:
     Punctuation and no-break spaces stay inside tokens.
     """
     stripped = F.regexp_replace(F.lower(text), TOKEN_SEPARATOR + r"+\z", "")
+    none = F.array().cast("array<string>")
     return (
-        F.when(text.isNull(), _EMPTY_TOKENS)
-        .when((stripped == "") & (text != ""), _EMPTY_TOKENS)
+        F.when(text.isNull(), none)
+        .when((stripped == "") & (text != ""), none)
         .otherwise(F.split(stripped, TOKEN_SEPARATOR, -1))
     )
 

@@ -359,3 +359,32 @@ def stage_annotated_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Annotated bookings exported as ';' files with a header, read back as text."""
     target = fresh_folder(spark, "annotated-csv")
     return round_trip(spark, _annotated(spark, folder), target)
+
+
+def _random_split_row(examples: DataFrame, num_features: int, name: str) -> DataFrame:
+    """Accuracy with ``randomSplit([0.6, 0.4], seed=11)`` over the example ids.
+
+    The sampled split depends on how the ids are partitioned, which is why
+    the other jobs use the hash split; this job shows the difference.
+    """
+    ids = examples.select("id").distinct()
+    train_ids, test_ids = ids.randomSplit([TRAIN_SHARE, 1 - TRAIN_SHARE], seed=SPLIT_SEED)
+    train = examples.join(train_ids, "id", "left_semi")
+    test = examples.join(test_ids, "id", "left_semi")
+    classes, likelihoods = nb.train(train, num_features, 1.0)
+    scored = nb.predict(classes, likelihoods, test.select("id", "bucket", "weight"))
+    truth = test.select("id", "label").dropDuplicates(["id"])
+    result = nb.evaluate(truth.join(scored, "id"))
+    n_train = train_ids.select(F.count(F.lit(1))).scalar()
+    return result.select(F.lit(name).alias("classifier"), n_train.alias("n_train"), "n_test", "n_correct", "accuracy")
+
+
+def reference_random_split_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out accuracy of both classifiers under a sampled 60/40 split."""
+    from kontoflow.plans import corpus_jobs
+
+    expenses = _expense_examples(_annotated(spark, folder), EXPENSE_WIDTH)
+    documents, _ = corpus_jobs._document_examples(spark, folder)
+    return _random_split_row(expenses, EXPENSE_WIDTH, "expenses").unionByName(
+        _random_split_row(documents, corpus_jobs.DOCUMENT_WIDTH, "documents")
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kontoflow.operators import bookings as bk
 from kontoflow.operators import ledger_reports as rep
+from kontoflow.operators.ranking import add_position
 from kontoflow.session import read_table
 
 
@@ -163,3 +164,56 @@ def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         "category_total_cents",
         balanced.alias("balanced"),
     )
+
+
+def approx_expense_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of expense size per month.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per month with a
+    rank error of at most 1/10,000 of the month's count, and returns sizes
+    that occur in the data.
+    """
+    bookings = _bookings(spark, folder, "month", "cents").where(F.col("cents") < 0)
+    size = -F.col("cents")
+    q = F.percentile_approx(size, [0.5, 0.9, 0.99], 10_000)
+    return bookings.groupBy("month").agg(F.count(F.lit(1)).alias("n_expenses"), q.alias("_q")).select(
+        "month",
+        "n_expenses",
+        F.col("_q")[0].cast("long").alias("p50"),
+        F.col("_q")[1].cast("long").alias("p90"),
+        F.col("_q")[2].cast("long").alias("p99"),
+    )
+
+
+def approx_distinct_categories_per_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct booking categories per account (1% relative error)."""
+    bookings = _bookings(spark, folder, "account_id", "category")
+    return bookings.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("n_bookings"),
+        F.approx_count_distinct("category", 0.01).cast("double").alias("est_categories"),
+    )
+
+
+def ledger_report_reference_format(spark: SparkSession, folder: str) -> DataFrame:
+    """The console report as the classic job printed it, one output line per row.
+
+    Months come first in date order as ``yyyy-MM-dd <total>``, then categories
+    as ``<category> <total>`` in order of total. Totals are summed in 32-bit
+    integer cents, wrapping on overflow, and shown as the single-precision
+    quotient cents / 100 in Java's shortest float notation (``-10423.27``,
+    ``2.1474836E7``). Lines that are not bookings are left out, where the
+    classic job stopped at the first one.
+    """
+    report = rep.ledger_report(_bookings(spark, folder, "month", "category", "cents"))
+    wrapped = F.pmod(F.col("total_cents"), F.lit(1 << 32))
+    as_int = F.when(wrapped >= F.lit(1 << 31), wrapped - F.lit(1 << 32)).otherwise(wrapped)
+    shown = (as_int.cast("float") / F.lit(100.0)).cast("float").cast("string")
+    ordered = report.withColumn("_int", as_int)
+    categories = ordered.where(F.col("section") == "category")
+    reranked = add_position(categories.drop("position"), [F.col("_int").asc(), F.col("key").asc()])
+    out = ordered.where(F.col("section") == "month").unionByName(reranked.select(*ordered.columns))
+    return out.select(
+        "section",
+        "position",
+        F.concat(F.col("key"), F.lit(" "), shown).alias("line"),
+    )

@@ -47,4 +47,4 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_tables() -> str:
-    return os.path.join(os.path.dirname(_data_root().rstrip("/")), "odd") if False else os.path.join(_data_root(), "..", "odd")
+    return os.path.join(_data_root(), "odd")
