@@ -59,11 +59,13 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .when(~date_ok, F.lit("date"))
         .when(cents.isNull(), F.lit("amount"))
     )
-    booked = F.when(reason.isNull(), parse_ddmmyyyy(F.col("booking_date")))
+    booked = parse_ddmmyyyy(F.col("booking_date"))
+    # A blank line never has four fields, so validity needs no blank check.
+    is_booking = (F.col("n_fields") >= 4) & date_ok & cents.isNotNull()
     return (
         parsed.withColumn("reason", reason)
-        .withColumn("is_booking", F.col("reason").isNull())
-        .withColumn("booked", booked)
+        .withColumn("is_booking", is_booking)
+        .withColumn("booked", F.when(F.col("is_booking"), booked))
         .withColumn("month", month_start(F.col("booked")))
         .withColumn("cents", F.when(F.col("is_booking"), cents))
         .withColumn("category", F.when(F.col("is_booking"), first_word(F.col("text"))))

@@ -47,15 +47,20 @@ def ledger_report(bookings: DataFrame) -> DataFrame:
     (the month's first day as yyyy-MM-dd, or the category), total_cents and
     total in currency units.
     """
-    months = add_position(monthly_totals(bookings), [F.col("month").asc()]).select(
+    # One pass over the bookings gives the month-by-category cells; both
+    # sections are then summed from that small table.
+    cells = _totals(bookings, "month", "category").checkpoint(eager=True)
+    month_sums = cells.groupBy("month").agg(F.sum("total_cents").cast("long").alias("total_cents"))
+    category_sums = cells.groupBy("category").agg(F.sum("total_cents").cast("long").alias("total_cents"))
+    months = add_position(month_sums, [F.col("month").asc()]).select(
         F.lit("month").alias("section"),
         "position",
         F.date_format("month", "yyyy-MM-dd").alias("key"),
         "total_cents",
     )
-    categories = category_totals(bookings).select(
-        F.lit("category").alias("section"), "position", F.col("category").alias("key"), "total_cents"
-    )
+    categories = add_position(
+        category_sums, [F.col("total_cents").asc(), F.col("category").asc()]
+    ).select(F.lit("category").alias("section"), "position", F.col("category").alias("key"), "total_cents")
     return months.unionByName(categories).withColumn("total", to_currency_units())
 
 

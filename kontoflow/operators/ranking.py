@@ -36,8 +36,11 @@ def add_position(
     spark = df.sparkSession
     work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Materialise the input once: range partitioning samples it before it
+    # sorts it, and the upstream plan should run only one time.
     ranged = (
-        df.repartitionByRange(n, *order)
+        df.checkpoint(eager=True)
+        .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())

@@ -18,7 +18,7 @@ from kontoflow.operators import corpus as cp
 from kontoflow.operators import features as fx
 from kontoflow.operators import naive_bayes as nb
 from kontoflow.operators.labels import directory_codes
-from kontoflow.session import read_table
+from kontoflow.session import read_table, spread
 
 #: The corpus root that the file URIs of the corpus tables start with.
 CORPUS_ROOT = "file:/srv/corpus"
@@ -29,7 +29,7 @@ TRAIN_SHARE = 0.6
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "corpus_files")
+    return spread(read_table(spark, folder, "corpus_files"))
 
 
 def _labelled(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from kontoflow.operators import classifier as clf
 from kontoflow.operators import features as fx
 from kontoflow.operators import naive_bayes as nb
 from kontoflow.operators.labels import clean_labels, same_booking_groups
-from kontoflow.session import fresh_folder, read_table
+from kontoflow.session import fresh_folder, read_table, spread
 from kontoflow.sources.delimited import round_trip
 
 #: Hash width of the expense classifier's features.
@@ -37,7 +37,7 @@ TUNING_SMOOTHING = (0.01, 0.1, 0.5, 1.0, 2.0)
 
 
 def _annotated(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "annotated_bookings")
+    return spread(read_table(spark, folder, "annotated_bookings"))
 
 
 def _is_labelled() -> Column:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from kontoflow.operators import bookings as bk
 from kontoflow.operators import ledger_reports as rep
 from kontoflow.operators.ranking import add_position
-from kontoflow.session import read_table
+from kontoflow.session import read_table, spread
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "ledger_lines")
+    return spread(read_table(spark, folder, "ledger_lines"))
 
 
 def _bookings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
