@@ -107,8 +107,5 @@ def german_amount(amount: Column) -> Column:
     has_digit = prefix.rlike("[0-9]")
     exponent = rest.rlike(r"^[eE][0-9]")
     number = F.replace(F.replace(prefix, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
-    # A bare ',5' or '-,5' needs a leading zero for the numeric cast.
-    number = F.regexp_replace(number, r"^(-?)\.", "${1}0.")
-    number = F.regexp_replace(number, r"\.\z", "")
     value = number.try_cast("double")
     return F.when(has_digit & ~exponent, value)

@@ -109,5 +109,7 @@ def split_threshold(share: float) -> str:
 
 def split_of(id_col: Column, seed: int = 11, share: float = 0.6) -> Column:
     """'train' when the MD5 of 'seed:id' starts below the share's threshold, else 'test'."""
+    if share >= 1.0:
+        return F.lit("train")
     digest = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), id_col.cast("string"))), 1, 8)
     return F.when(digest < F.lit(split_threshold(share)), "train").otherwise("test")
