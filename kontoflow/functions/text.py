@@ -8,7 +8,7 @@ expressions only:
   yields (the default tokenizer of Spark ML does the same);
 * buckets: Spark's SQL ``hash`` (32-bit Murmur3, seed 42, over UTF-8 bytes,
   each trailing byte mixed as its own sign-extended block) taken modulo the
-  hash width, as the classic hashing term-frequency transformer does;
+  hash width, as the RDD-based hashing term-frequency transformer of Spark MLlib does;
 * class codes: the Java string hash of a label;
 * split: an MD5 threshold on ``seed:id``, independent of partitioning.
 """

@@ -61,7 +61,7 @@ def same_booking_groups(df: DataFrame, id_col: str = "booking_id") -> DataFrame:
 
 
 def directory_codes(dirs: DataFrame) -> DataFrame:
-    """Numeric class codes of corpus directories by the classic formula.
+    """Numeric class codes of corpus directories by the directory-code formula.
 
     ``k`` counts every root entry, stray files included. A directory's
     residue is its Java string hash modulo ``k`` with the sign kept; the floor
@@ -80,5 +80,5 @@ def directory_codes(dirs: DataFrame) -> DataFrame:
 
 
 def hash_code(label: Column) -> Column:
-    """The Java string hash of a label, its class code in the classic model."""
+    """The Java string hash of a label, its class code in hash-coded models."""
     return java_string_hash(label)

@@ -104,7 +104,7 @@ def label_from_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_directory_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Numeric class codes of the corpus directories by the classic formula."""
+    """Numeric class codes of the corpus directories by the directory-code formula."""
     return directory_codes(read_table(spark, folder, "corpus_dirs"))
 
 

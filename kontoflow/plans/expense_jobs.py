@@ -102,7 +102,7 @@ def vectorize_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_labels_by_hash(spark: SparkSession, folder: str) -> DataFrame:
-    """Java string hash of each label, the numeric class code of the classic model."""
+    """Java string hash of each label, the numeric class code of hash-coded models."""
     return _annotated(spark, folder).select(
         "booking_id", "label", java_string_hash(F.col("label")).alias("label_code")
     )

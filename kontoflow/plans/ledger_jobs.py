@@ -195,14 +195,14 @@ def approx_distinct_categories_per_account(spark: SparkSession, folder: str) ->
 
 
 def ledger_report_reference_format(spark: SparkSession, folder: str) -> DataFrame:
-    """The console report as the classic job printed it, one output line per row.
+    """The plain-text console report, one output line per row.
 
     Months come first in date order as ``yyyy-MM-dd <total>``, then categories
     as ``<category> <total>`` in order of total. Totals are summed in 32-bit
     integer cents, wrapping on overflow, and shown as the single-precision
     quotient cents / 100 in Java's shortest float notation (``-10423.27``,
     ``2.1474836E7``). Lines that are not bookings are left out, where the
-    classic job stopped at the first one.
+    console job stopped at the first one.
     """
     report = rep.ledger_report(_bookings(spark, folder, "month", "category", "cents"))
     wrapped = F.pmod(F.col("total_cents"), F.lit(1 << 32))
