@@ -40,6 +40,22 @@ def to_currency_units(cents: str = "total_cents") -> F.Column:
     return (F.col(cents).cast("decimal(20,0)") / F.lit(100)).cast("decimal(20,2)")
 
 
+def wrapped_int32(cents: F.Column) -> F.Column:
+    """A 64-bit sum as a 32-bit integer sum would have wrapped it."""
+    wrapped = F.pmod(cents, F.lit(1 << 32))
+    return F.when(wrapped >= F.lit(1 << 31), wrapped - F.lit(1 << 32)).otherwise(wrapped)
+
+
+def console_amount(cents: F.Column) -> F.Column:
+    """Wrapped cents shown as the single-precision quotient cents / 100.
+
+    The text is Java's float notation: '-10423.27', '-9300.7', '2.1474836E7'.
+    Division is done in double precision and rounded once to single, which
+    for single-precision operands equals single-precision division.
+    """
+    return (wrapped_int32(cents).cast("float") / F.lit(100.0)).cast("float").cast("string")
+
+
 def ledger_report(bookings: DataFrame) -> DataFrame:
     """Months in date order, then categories in order of total, as one table.
 

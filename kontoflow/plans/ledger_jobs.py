@@ -205,10 +205,8 @@ def ledger_report_reference_format(spark: SparkSession, folder: str) -> DataFram
     console job stopped at the first one.
     """
     report = rep.ledger_report(_bookings(spark, folder, "month", "category", "cents"))
-    wrapped = F.pmod(F.col("total_cents"), F.lit(1 << 32))
-    as_int = F.when(wrapped >= F.lit(1 << 31), wrapped - F.lit(1 << 32)).otherwise(wrapped)
-    shown = (as_int.cast("float") / F.lit(100.0)).cast("float").cast("string")
-    ordered = report.withColumn("_int", as_int)
+    shown = rep.console_amount(F.col("total_cents"))
+    ordered = report.withColumn("_int", rep.wrapped_int32(F.col("total_cents")))
     categories = ordered.where(F.col("section") == "category")
     reranked = add_position(categories.drop("position"), [F.col("_int").asc(), F.col("key").asc()])
     out = ordered.where(F.col("section") == "month").unionByName(reranked.select(*ordered.columns))

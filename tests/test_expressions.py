@@ -14,6 +14,7 @@ from kontoflow.functions.ledger_fields import (
     normalized_word,
     parse_ddmmyyyy,
 )
+from kontoflow.operators.ledger_reports import console_amount
 from kontoflow.functions.text import bucket, java_bytes_hash, java_string_hash, split_of, split_threshold, tokens
 
 
@@ -97,3 +98,9 @@ def test_split_is_reproducible_and_about_sixty_percent(spark):
 def test_split_extremes(spark, share):
     rows = spark.range(0, 1000).select(split_of(F.col("id"), 11, share).alias("s")).distinct().collect()
     assert [r[0] for r in rows] == (["test"] if share == 0.0 else ["train"])
+
+
+def test_console_amount_wraps_and_prints_java_floats(spark):
+    values = [-1042327, -930070, 2147483647, 2147483648, -2147483649, 100, 0, 123456789, -5]
+    got = _one(spark, console_amount, values, "long")
+    assert got == ["-10423.27", "-9300.7", "2.1474836E7", "-2.1474836E7", "2.1474836E7", "1.0", "0.0", "1234567.9", "-0.05"]
