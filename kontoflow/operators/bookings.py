@@ -72,9 +72,15 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def distinct_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per line id; rows sharing an id are exact copies of one line."""
-    return df.dropDuplicates([key])
+def distinct_lines(df: DataFrame) -> DataFrame:
+    """One row per line id, for columns derived from the line alone.
+
+    Rows sharing a line id are exact copies of one line, so every column
+    derived from them is equal too, and a plain ``distinct`` over the id and
+    those columns keeps one row per id. Unlike keeping the first row per id,
+    that is a hash aggregation on keys only, combined before the shuffle.
+    """
+    return df.distinct()
 
 
 _BOOKING_COLUMNS = (

@@ -69,7 +69,7 @@ def fit_and_score(
     test = split.where(F.col("split") == "test").drop("split")
     classes, likelihoods = nb.train(train, num_features, smoothing)
     scored = nb.predict(classes, likelihoods, test.select("id", "bucket", "weight"), smoothing)
-    truth = test.select("id", "label").dropDuplicates(["id"])
+    truth = test.select("id", "label").distinct()
     predictions = truth.join(scored, "id").select("id", "label", "prediction", "score")
     return FittedRun(classes, likelihoods, predictions)
 

@@ -114,7 +114,7 @@ def normalized_category_totals(lines: DataFrame) -> DataFrame:
         parse_lines(lines)
         .where(F.col("is_booking"))
         .select("line_id", normalized_word(F.col("text")).alias("category"), "cents")
-        .dropDuplicates(["line_id"])
+        .distinct()
     )
     return _totals(parsed, "category").select("category", "total_cents", "n_bookings")
 

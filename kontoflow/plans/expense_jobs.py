@@ -373,7 +373,7 @@ def _random_split_row(examples: DataFrame, num_features: int, name: str) -> Data
     test = examples.join(test_ids, "id", "left_semi")
     classes, likelihoods = nb.train(train, num_features, 1.0)
     scored = nb.predict(classes, likelihoods, test.select("id", "bucket", "weight"))
-    truth = test.select("id", "label").dropDuplicates(["id"])
+    truth = test.select("id", "label").distinct()
     result = nb.evaluate(truth.join(scored, "id"))
     n_train = train_ids.select(F.count(F.lit(1))).scalar()
     return result.select(F.lit(name).alias("classifier"), n_train.alias("n_train"), "n_test", "n_correct", "accuracy")
