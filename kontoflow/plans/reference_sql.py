@@ -463,3 +463,99 @@ ORACLE_SQL = {
     "train_test_split": TRAIN_TEST_SPLIT_SQL,
     "dedupe_annotated_bookings": DEDUPE_ANNOTATED_BOOKINGS_SQL,
 }
+
+
+def _tokens_sql(col: str) -> str:
+    """Tokens of ``col`` in DuckDB: lower-case, trailing white space dropped, split at each."""
+    return (
+        f"CASE WHEN {col} IS NULL THEN []::VARCHAR[] WHEN {col} = '' THEN [''] "
+        f"WHEN regexp_full_match({col}, '[ \\t\\n\\x0B\\f\\r]+') THEN []::VARCHAR[] "
+        f"ELSE regexp_split_to_array(regexp_replace(lower({col}), '[ \\t\\n\\x0B\\f\\r]+$', ''), '[ \\t\\n\\x0B\\f\\r]') END"
+    )
+
+
+# 32-bit Murmur3 with seed 42 over the UTF-8 bytes of each distinct term, with
+# every byte past the last full 4-byte block mixed as its own sign-extended
+# block; the bucket is the signed result's non-negative remainder by the width.
+_MURMUR_TERMS = """
+, mm_bytes AS (
+  SELECT term, octet_length(encode(term)) AS n,
+    list_transform(range(0, octet_length(encode(term))),
+                   lambda i: CAST('0x' || substr(hex(encode(term)), 2 * i + 1, 2) AS BIGINT)) AS b
+  FROM mm_terms
+),
+mm_blocks AS (
+  SELECT term, n,
+    list_concat(
+      list_transform(range(0, n // 4), lambda j: b[4 * j + 1] + b[4 * j + 2] * 256 + b[4 * j + 3] * 65536 + b[4 * j + 4] * 16777216),
+      list_transform(range(4 * (n // 4), n), lambda i: CASE WHEN b[i + 1] >= 128 THEN b[i + 1] + 4294967040 ELSE b[i + 1] END)
+    ) AS blocks
+  FROM mm_bytes
+),
+mm_mixed AS (
+  SELECT term, n,
+    list_reduce(blocks, lambda h, blk:
+      CAST(((
+        (xor(h, CAST((((((CAST(blk AS HUGEINT) * 3432918353) % 4294967296) << 15) | ((((CAST(blk AS HUGEINT) * 3432918353) % 4294967296)) >> 17)) % 4294967296) * 461845907 % 4294967296 AS BIGINT)) << 13)
+        | (xor(h, CAST((((((CAST(blk AS HUGEINT) * 3432918353) % 4294967296) << 15) | ((((CAST(blk AS HUGEINT) * 3432918353) % 4294967296)) >> 17)) % 4294967296) * 461845907 % 4294967296 AS BIGINT)) >> 19)
+      ) % 4294967296 * 5 + 3864292196) % 4294967296 AS BIGINT),
+      CAST(42 AS BIGINT)) AS h
+  FROM mm_blocks
+),
+mm_f1 AS (SELECT term, xor(h, n) AS h FROM mm_mixed),
+mm_f2 AS (SELECT term, CAST((CAST(xor(h, h >> 16) AS HUGEINT) * 2246822507) % 4294967296 AS BIGINT) AS h FROM mm_f1),
+mm_f3 AS (SELECT term, CAST((CAST(xor(h, h >> 13) AS HUGEINT) * 3266489909) % 4294967296 AS BIGINT) AS h FROM mm_f2),
+mm_hash AS (
+  SELECT term, CASE WHEN xor(h, h >> 16) >= 2147483648 THEN xor(h, h >> 16) - 4294967296 ELSE xor(h, h >> 16) END AS hash
+  FROM mm_f3
+)
+"""
+
+
+def _bucketed(width: int) -> str:
+    return f", mm_bucket AS (SELECT term, CAST(((hash % {width}) + {width}) % {width} AS INT) AS bucket FROM mm_hash)"
+
+
+_CORPUS_TERMS = _CORPUS_CTE + """
+, doc_terms AS (SELECT path, unnest(words) AS term FROM tok),
+mm_terms AS (SELECT DISTINCT term FROM doc_terms)
+""" + _MURMUR_TERMS + _bucketed(10_000_000) + """
+, tf AS (SELECT path, bucket, count(*) AS tf FROM doc_terms JOIN mm_bucket USING (term) GROUP BY path, bucket),
+idf AS (
+  SELECT bucket, count(*) AS doc_freq,
+         ln(((SELECT count(*) FROM corpus_files) + 1) / (count(*) + 1)) AS idf,
+         (SELECT count(*) FROM corpus_files) AS n_docs
+  FROM tf GROUP BY bucket
+)
+"""
+
+HASHED_TERM_FREQUENCIES_SQL = _CORPUS_TERMS + "SELECT path, bucket, tf FROM tf"
+
+FIT_IDF_SQL = _CORPUS_TERMS + "SELECT bucket, doc_freq, idf, n_docs FROM idf"
+
+APPLY_IDF_SQL = _CORPUS_TERMS + "SELECT path, bucket, tf, tf * idf AS weight FROM tf JOIN idf USING (bucket)"
+
+FEATURIZE_SENTENCES_SQL = f"""
+WITH doc_terms AS (SELECT booking_id, label, unnest({_tokens_sql('text')}) AS term FROM annotated_bookings),
+mm_terms AS (SELECT DISTINCT term FROM doc_terms)
+""" + _MURMUR_TERMS + _bucketed(20_000) + """
+, tf AS (SELECT booking_id, any_value(label) AS label, bucket, count(*) AS tf
+         FROM doc_terms JOIN mm_bucket USING (term) GROUP BY booking_id, bucket),
+idf AS (SELECT bucket, ln(((SELECT count(*) FROM annotated_bookings) + 1) / (count(*) + 1)) AS idf FROM tf GROUP BY bucket)
+SELECT booking_id, label, bucket, tf, tf * idf AS weight FROM tf JOIN idf USING (bucket)
+"""
+
+HASH_BUCKET_COLLISIONS_SQL = f"""
+WITH mm_terms AS (SELECT DISTINCT unnest({_tokens_sql('text')}) AS term FROM annotated_bookings)
+""" + _MURMUR_TERMS + _bucketed(100_000) + """
+SELECT bucket, CAST(count(*) AS INT) AS n_terms, list_sort(list(term)) AS terms
+FROM mm_bucket GROUP BY bucket HAVING count(*) >= 2
+"""
+
+ORACLE_SQL.update({
+    "hashed_term_frequencies": HASHED_TERM_FREQUENCIES_SQL,
+    "fit_idf": FIT_IDF_SQL,
+    "apply_idf": APPLY_IDF_SQL,
+    "featurize_sentences": FEATURIZE_SENTENCES_SQL,
+    "hash_bucket_collisions": HASH_BUCKET_COLLISIONS_SQL,
+})
