@@ -559,3 +559,58 @@ ORACLE_SQL.update({
     "featurize_sentences": FEATURIZE_SENTENCES_SQL,
     "hash_bucket_collisions": HASH_BUCKET_COLLISIONS_SQL,
 })
+
+
+# The expense classifier stated directly: every test booking scored against
+# every class by a plain cross join, which is fine at test sizes.
+_EXPENSE_MODEL = _AMOUNT_CTE + f"""
+, doc_terms AS (SELECT booking_id, unnest({_tokens_sql('text')}) AS term FROM annotated_bookings),
+mm_terms AS (SELECT DISTINCT term FROM doc_terms)
+""" + _MURMUR_TERMS + _bucketed(100_000) + """
+, tf AS (SELECT booking_id, bucket, count(*) AS tf FROM doc_terms JOIN mm_bucket USING (term) GROUP BY booking_id, bucket),
+idf AS (SELECT bucket, ln(((SELECT count(*) FROM annotated_bookings) + 1) / (count(*) + 1)) AS idf FROM tf GROUP BY bucket),
+w AS (SELECT booking_id, bucket, tf * idf AS weight FROM tf JOIN idf USING (bucket)),
+ex AS (
+  SELECT booking_id, label,
+         CASE WHEN substr(md5('11:' || CAST(booking_id AS VARCHAR)), 1, 8) < '9999999a' THEN 'train' ELSE 'test' END AS split
+  FROM val WHERE label IS NOT NULL AND label <> '' AND value < 0
+),
+tr AS (SELECT * FROM ex WHERE split = 'train'),
+te AS (SELECT * FROM ex WHERE split = 'test'),
+pair AS (SELECT tr.label, w.bucket, sum(w.weight) AS w_cb FROM tr JOIN w USING (booking_id) GROUP BY tr.label, w.bucket),
+cls AS (
+  SELECT label, count(*) AS n_docs,
+         ln(count(*) + 1) - ln((SELECT count(*) FROM tr) + (SELECT count(DISTINCT label) FROM tr)) AS log_prior,
+         ln(coalesce((SELECT sum(w_cb) FROM pair p WHERE p.label = tr.label), 0) + 100000) AS log_denom
+  FROM tr GROUP BY label
+),
+theta AS (SELECT pair.label, bucket, ln(w_cb + 1) - cls.log_denom AS theta FROM pair JOIN cls USING (label)),
+scores AS (
+  SELECT te.booking_id, te.label AS actual, c.label,
+         c.log_prior + coalesce(sum(w.weight * coalesce(th.theta, -c.log_denom)), 0) AS score
+  FROM te CROSS JOIN cls c
+  LEFT JOIN w ON w.booking_id = te.booking_id
+  LEFT JOIN theta th ON th.label = c.label AND th.bucket = w.bucket
+  GROUP BY te.booking_id, te.label, c.label, c.log_prior
+),
+best AS (
+  SELECT booking_id, actual, label AS prediction, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY round(score, 9) DESC, label COLLATE "C") AS r FROM scores
+  ) WHERE r = 1
+)
+"""
+
+PREDICT_CLASSES_SQL = _EXPENSE_MODEL + "SELECT booking_id, actual AS label, prediction, score FROM best"
+
+CLASSIFY_EXPENSES_SQL = _EXPENSE_MODEL + """
+SELECT (SELECT count(*) FROM ex) AS n_examples, (SELECT count(*) FROM tr) AS n_train,
+       (SELECT count(*) FROM te) AS n_test,
+       (SELECT count(*) FROM best WHERE prediction = actual) AS n_correct,
+       CASE WHEN (SELECT count(*) FROM te) = 0 THEN NULL
+            ELSE (SELECT count(*) FROM best WHERE prediction = actual) / (SELECT count(*) FROM te) END AS accuracy
+"""
+
+ORACLE_SQL.update({
+    "predict_classes": PREDICT_CLASSES_SQL,
+    "classify_expenses": CLASSIFY_EXPENSES_SQL,
+})
