@@ -614,3 +614,63 @@ ORACLE_SQL.update({
     "predict_classes": PREDICT_CLASSES_SQL,
     "classify_expenses": CLASSIFY_EXPENSES_SQL,
 })
+
+
+# The document classifier stated directly over class documents of the corpus.
+_DOCUMENT_MODEL = _CORPUS_CTE + """
+, docs AS (SELECT path, class, words FROM tok WHERE class IS NOT NULL),
+doc_terms AS (SELECT path, unnest(words) AS term FROM docs),
+mm_terms AS (SELECT DISTINCT term FROM doc_terms)
+""" + _MURMUR_TERMS + _bucketed(10_000_000) + """
+, tf AS (SELECT path, bucket, count(*) AS tf FROM doc_terms JOIN mm_bucket USING (term) GROUP BY path, bucket),
+idf AS (SELECT bucket, ln(((SELECT count(*) FROM docs) + 1) / (count(*) + 1)) AS idf FROM tf GROUP BY bucket),
+w AS (SELECT path, bucket, tf * idf AS weight FROM tf JOIN idf USING (bucket)),
+ex AS (
+  SELECT path, class AS label,
+         CASE WHEN substr(md5('11:' || path), 1, 8) < '9999999a' THEN 'train' ELSE 'test' END AS split
+  FROM docs
+),
+tr AS (SELECT * FROM ex WHERE split = 'train'),
+te AS (SELECT * FROM ex WHERE split = 'test'),
+pair AS (SELECT tr.label, w.bucket, sum(w.weight) AS w_cb FROM tr JOIN w USING (path) GROUP BY tr.label, w.bucket),
+cls AS (
+  SELECT label, count(*) AS n_docs,
+         ln(count(*) + 1) - ln((SELECT count(*) FROM tr) + (SELECT count(DISTINCT label) FROM tr)) AS log_prior,
+         ln(coalesce((SELECT sum(w_cb) FROM pair p WHERE p.label = tr.label), 0) + 10000000) AS log_denom
+  FROM tr GROUP BY label
+),
+theta AS (SELECT pair.label, bucket, ln(w_cb + 1) - cls.log_denom AS theta FROM pair JOIN cls USING (label)),
+scores AS (
+  SELECT te.path, te.label AS actual, c.label,
+         c.log_prior + coalesce(sum(w.weight * coalesce(th.theta, -c.log_denom)), 0) AS score
+  FROM te CROSS JOIN cls c
+  LEFT JOIN w ON w.path = te.path
+  LEFT JOIN theta th ON th.label = c.label AND th.bucket = w.bucket
+  GROUP BY te.path, te.label, c.label, c.log_prior
+),
+best AS (
+  SELECT path, actual, label AS prediction, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY round(score, 9) DESC, label COLLATE "C") AS r FROM scores
+  ) WHERE r = 1
+)
+"""
+
+PREDICT_DOCUMENT_CLASSES_SQL = _DOCUMENT_MODEL + "SELECT path, actual AS class, prediction, score FROM best"
+
+CONFUSION_MATRIX_SQL = _DOCUMENT_MODEL + """
+SELECT actual, prediction AS predicted, count(*) AS n_docs FROM best GROUP BY actual, prediction
+"""
+
+CLASSIFY_DOCUMENTS_SQL = _DOCUMENT_MODEL + """
+SELECT (SELECT count(*) FROM ex) AS n_docs, (SELECT count(DISTINCT label) FROM tr) AS n_classes,
+       (SELECT count(*) FROM tr) AS n_train, (SELECT count(*) FROM te) AS n_test,
+       (SELECT count(*) FROM best WHERE prediction = actual) AS n_correct,
+       CASE WHEN (SELECT count(*) FROM te) = 0 THEN NULL
+            ELSE (SELECT count(*) FROM best WHERE prediction = actual) / (SELECT count(*) FROM te) END AS accuracy
+"""
+
+ORACLE_SQL.update({
+    "predict_document_classes": PREDICT_DOCUMENT_CLASSES_SQL,
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "classify_documents": CLASSIFY_DOCUMENTS_SQL,
+})
