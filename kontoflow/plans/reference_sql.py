@@ -674,3 +674,46 @@ ORACLE_SQL.update({
     "confusion_matrix": CONFUSION_MATRIX_SQL,
     "classify_documents": CLASSIFY_DOCUMENTS_SQL,
 })
+
+SCORE_WITH_SAVED_MODEL_SQL = _EXPENSE_MODEL + "SELECT booking_id, prediction, score FROM best"
+
+LABELLED_EXAMPLES_SQL = _EXPENSE_MODEL + """
+SELECT ex.booking_id, ex.label, w.bucket, w.weight FROM ex LEFT JOIN w USING (booking_id)
+"""
+
+TRAIN_NAIVE_BAYES_SQL = _EXPENSE_MODEL + """
+SELECT cls.label, theta.bucket, theta.theta, cls.log_prior, cls.log_denom, cls.n_docs
+FROM cls LEFT JOIN theta USING (label)
+"""
+
+TRAIN_DOCUMENT_NAIVE_BAYES_SQL = _DOCUMENT_MODEL + """
+SELECT cls.label, theta.bucket, theta.theta, cls.log_prior, cls.log_denom, cls.n_docs
+FROM cls LEFT JOIN theta USING (label)
+"""
+
+PER_CLASS_PRECISION_RECALL_SQL = _EXPENSE_MODEL + """
+, classes AS (SELECT actual AS class FROM best UNION SELECT prediction FROM best),
+counts AS (
+  SELECT class,
+    (SELECT count(*) FROM best WHERE actual = class AND prediction = class) AS tp,
+    (SELECT count(*) FROM best WHERE actual = class) AS n_actual,
+    (SELECT count(*) FROM best WHERE prediction = class) AS n_predicted
+  FROM classes
+),
+pr AS (
+  SELECT *, CASE WHEN n_predicted > 0 THEN tp / n_predicted END AS precision,
+            CASE WHEN n_actual > 0 THEN tp / n_actual END AS recall
+  FROM counts
+)
+SELECT class, tp, n_actual, n_predicted, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1
+FROM pr
+"""
+
+ORACLE_SQL.update({
+    "score_with_saved_model": SCORE_WITH_SAVED_MODEL_SQL,
+    "labelled_examples": LABELLED_EXAMPLES_SQL,
+    "train_naive_bayes": TRAIN_NAIVE_BAYES_SQL,
+    "train_document_naive_bayes": TRAIN_DOCUMENT_NAIVE_BAYES_SQL,
+    "per_class_precision_recall": PER_CLASS_PRECISION_RECALL_SQL,
+})
