@@ -717,3 +717,16 @@ ORACLE_SQL.update({
     "train_document_naive_bayes": TRAIN_DOCUMENT_NAIVE_BAYES_SQL,
     "per_class_precision_recall": PER_CLASS_PRECISION_RECALL_SQL,
 })
+
+# The same model trained on every labelled expense, scoring the unlabelled ones.
+_FULL_EXPENSE_MODEL = _EXPENSE_MODEL.replace(
+    "tr AS (SELECT * FROM ex WHERE split = 'train'),", "tr AS (SELECT * FROM ex),"
+).replace(
+    "te AS (SELECT * FROM ex WHERE split = 'test'),",
+    "te AS (SELECT booking_id, CAST(NULL AS VARCHAR) AS label FROM val WHERE (label IS NULL OR label = '') AND value < 0),",
+)
+
+PREDICT_UNLABELLED_EXPENSES_SQL = _FULL_EXPENSE_MODEL + "SELECT booking_id, prediction, score FROM best"
+
+ORACLE_SQL["predict_unlabelled_expenses"] = PREDICT_UNLABELLED_EXPENSES_SQL
+ORACLE_SQL["stream_score_unlabelled_expenses"] = PREDICT_UNLABELLED_EXPENSES_SQL
