@@ -730,3 +730,28 @@ PREDICT_UNLABELLED_EXPENSES_SQL = _FULL_EXPENSE_MODEL + "SELECT booking_id, pred
 
 ORACLE_SQL["predict_unlabelled_expenses"] = PREDICT_UNLABELLED_EXPENSES_SQL
 ORACLE_SQL["stream_score_unlabelled_expenses"] = PREDICT_UNLABELLED_EXPENSES_SQL
+
+# Examples restricted to the first copy of each booking, classed by the
+# cleaned label; IDF still counts every row.
+_EXAMPLES_ALL = """ex AS (
+  SELECT booking_id, label,
+         CASE WHEN substr(md5('11:' || CAST(booking_id AS VARCHAR)), 1, 8) < '9999999a' THEN 'train' ELSE 'test' END AS split
+  FROM val WHERE label IS NOT NULL AND label <> '' AND value < 0
+),"""
+
+_EXAMPLES_CLEAN = r"""ex AS (
+  SELECT booking_id, k.class AS label,
+         CASE WHEN substr(md5('11:' || CAST(booking_id AS VARCHAR)), 1, 8) < '9999999a' THEN 'train' ELSE 'test' END AS split
+  FROM val
+  JOIN (SELECT min(booking_id) AS booking_id FROM annotated_bookings
+        GROUP BY account_id, booking_date, text, value_date, amount, counterparty, counterparty_iban, purpose) f
+    USING (booking_id)
+  JOIN (VALUES ('food'), ('car'), ('home'), ('health'), ('leisure'), ('travel'),
+               ('insurance'), ('rent'), ('salary'), ('cash'), ('Büro'), ('other')) k(class)
+    ON lower(k.class) = lower(regexp_replace(val.label, '^[\t\n\x0B\f\r \x{85}\p{Z}]+|[\t\n\x0B\f\r \x{85}\p{Z}]+$', '', 'g'))
+  WHERE value < 0
+),"""
+
+CLASSIFY_EXPENSES_CLEAN_LABELS_SQL = CLASSIFY_EXPENSES_SQL.replace(_EXAMPLES_ALL, _EXAMPLES_CLEAN)
+
+ORACLE_SQL["classify_expenses_clean_labels"] = CLASSIFY_EXPENSES_CLEAN_LABELS_SQL
