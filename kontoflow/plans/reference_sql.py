@@ -563,10 +563,11 @@ ORACLE_SQL.update({
 
 # The expense classifier stated directly: every test booking scored against
 # every class by a plain cross join, which is fine at test sizes.
-_EXPENSE_MODEL = _AMOUNT_CTE + f"""
+def _expense_model(width: int = 100_000, lam: float = 1.0) -> str:
+    return _AMOUNT_CTE + f"""
 , doc_terms AS (SELECT booking_id, unnest({_tokens_sql('text')}) AS term FROM annotated_bookings),
 mm_terms AS (SELECT DISTINCT term FROM doc_terms)
-""" + _MURMUR_TERMS + _bucketed(100_000) + """
+""" + _MURMUR_TERMS + _bucketed(width) + f"""
 , tf AS (SELECT booking_id, bucket, count(*) AS tf FROM doc_terms JOIN mm_bucket USING (term) GROUP BY booking_id, bucket),
 idf AS (SELECT bucket, ln(((SELECT count(*) FROM annotated_bookings) + 1) / (count(*) + 1)) AS idf FROM tf GROUP BY bucket),
 w AS (SELECT booking_id, bucket, tf * idf AS weight FROM tf JOIN idf USING (bucket)),
@@ -580,14 +581,14 @@ te AS (SELECT * FROM ex WHERE split = 'test'),
 pair AS (SELECT tr.label, w.bucket, sum(w.weight) AS w_cb FROM tr JOIN w USING (booking_id) GROUP BY tr.label, w.bucket),
 cls AS (
   SELECT label, count(*) AS n_docs,
-         ln(count(*) + 1) - ln((SELECT count(*) FROM tr) + (SELECT count(DISTINCT label) FROM tr)) AS log_prior,
-         ln(coalesce((SELECT sum(w_cb) FROM pair p WHERE p.label = tr.label), 0) + 100000) AS log_denom
+         ln(count(*) + {lam!r}) - ln((SELECT count(*) FROM tr) + (SELECT count(DISTINCT label) FROM tr) * {lam!r}) AS log_prior,
+         ln(coalesce((SELECT sum(w_cb) FROM pair p WHERE p.label = tr.label), 0) + {width} * {lam!r}) AS log_denom
   FROM tr GROUP BY label
 ),
-theta AS (SELECT pair.label, bucket, ln(w_cb + 1) - cls.log_denom AS theta FROM pair JOIN cls USING (label)),
+theta AS (SELECT pair.label, bucket, ln(w_cb + {lam!r}) - cls.log_denom AS theta FROM pair JOIN cls USING (label)),
 scores AS (
   SELECT te.booking_id, te.label AS actual, c.label,
-         c.log_prior + coalesce(sum(w.weight * coalesce(th.theta, -c.log_denom)), 0) AS score
+         c.log_prior + coalesce(sum(w.weight * coalesce(th.theta, ln({lam!r}) - c.log_denom)), 0) AS score
   FROM te CROSS JOIN cls c
   LEFT JOIN w ON w.booking_id = te.booking_id
   LEFT JOIN theta th ON th.label = c.label AND th.bucket = w.bucket
@@ -600,6 +601,9 @@ best AS (
 )
 """
 
+
+_EXPENSE_MODEL = _expense_model()
+
 PREDICT_CLASSES_SQL = _EXPENSE_MODEL + "SELECT booking_id, actual AS label, prediction, score FROM best"
 
 CLASSIFY_EXPENSES_SQL = _EXPENSE_MODEL + """
@@ -755,3 +759,24 @@ _EXAMPLES_CLEAN = r"""ex AS (
 CLASSIFY_EXPENSES_CLEAN_LABELS_SQL = CLASSIFY_EXPENSES_SQL.replace(_EXAMPLES_ALL, _EXAMPLES_CLEAN)
 
 ORACLE_SQL["classify_expenses_clean_labels"] = CLASSIFY_EXPENSES_CLEAN_LABELS_SQL
+
+
+_ACCURACY = """
+SELECT (SELECT count(*) FROM te) AS n_test,
+       (SELECT count(*) FROM best WHERE prediction = actual) AS n_correct,
+       CASE WHEN (SELECT count(*) FROM te) = 0 THEN NULL
+            ELSE (SELECT count(*) FROM best WHERE prediction = actual) / (SELECT count(*) FROM te) END AS accuracy
+"""
+
+TUNE_HASH_WIDTH_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({v} AS INT) AS num_features, * FROM ({_expense_model(v)}{_ACCURACY})"
+    for v in (100, 1_000, 20_000, 100_000, 1_000_000)
+)
+
+TUNE_SMOOTHING_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({lam!r} AS DOUBLE) AS smoothing, * FROM ({_expense_model(100_000, lam)}{_ACCURACY})"
+    for lam in (0.01, 0.1, 0.5, 1.0, 2.0)
+)
+
+ORACLE_SQL["tune_hash_width"] = TUNE_HASH_WIDTH_SQL
+ORACLE_SQL["tune_smoothing"] = TUNE_SMOOTHING_SQL
