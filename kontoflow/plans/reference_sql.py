@@ -780,3 +780,48 @@ TUNE_SMOOTHING_SQL = "\nUNION ALL\n".join(
 
 ORACLE_SQL["tune_hash_width"] = TUNE_HASH_WIDTH_SQL
 ORACLE_SQL["tune_smoothing"] = TUNE_SMOOTHING_SQL
+
+
+# Every raw ledger expense scored by the model trained on all labelled
+# expenses; ledger buckets missing from the annotated IDF weigh ln(N + 1).
+CATEGORIZE_LEDGER_BOOKINGS_SQL = _LEDGER_CTE + _AMOUNT_CTE.replace("WITH pre AS", ", pre AS", 1) + f"""
+, exp AS (SELECT line_id, month, cents, text FROM b WHERE cents < 0),
+doc_terms AS (SELECT booking_id, unnest({_tokens_sql('text')}) AS term FROM annotated_bookings),
+led_terms AS (SELECT line_id, unnest({_tokens_sql('text')}) AS term FROM exp),
+mm_terms AS (SELECT term FROM doc_terms UNION SELECT term FROM led_terms)
+""" + _MURMUR_TERMS + _bucketed(100_000) + """
+, tf AS (SELECT booking_id, bucket, count(*) AS tf FROM doc_terms JOIN mm_bucket USING (term) GROUP BY booking_id, bucket),
+idf AS (SELECT bucket, ln(((SELECT count(*) FROM annotated_bookings) + 1) / (count(*) + 1)) AS idf FROM tf GROUP BY bucket),
+w AS (SELECT booking_id, bucket, tf * idf AS weight FROM tf JOIN idf USING (bucket)),
+tr AS (SELECT booking_id, label FROM val WHERE label IS NOT NULL AND label <> '' AND value < 0),
+pair AS (SELECT tr.label, w.bucket, sum(w.weight) AS w_cb FROM tr JOIN w USING (booking_id) GROUP BY tr.label, w.bucket),
+cls AS (
+  SELECT label,
+         ln(count(*) + 1) - ln((SELECT count(*) FROM tr) + (SELECT count(DISTINCT label) FROM tr)) AS log_prior,
+         ln(coalesce((SELECT sum(w_cb) FROM pair p WHERE p.label = tr.label), 0) + 100000) AS log_denom
+  FROM tr GROUP BY label
+),
+theta AS (SELECT pair.label, bucket, ln(w_cb + 1) - cls.log_denom AS theta FROM pair JOIN cls USING (label)),
+led_tf AS (SELECT line_id, bucket, count(*) AS tf FROM led_terms JOIN mm_bucket USING (term) GROUP BY line_id, bucket),
+led_w AS (
+  SELECT line_id, bucket, tf * coalesce(idf.idf, ln((SELECT count(*) FROM annotated_bookings) + 1)) AS weight
+  FROM led_tf LEFT JOIN idf USING (bucket)
+),
+scores AS (
+  SELECT exp.line_id, c.label,
+         c.log_prior + coalesce(sum(lw.weight * coalesce(th.theta, -c.log_denom)), 0) AS score
+  FROM exp CROSS JOIN cls c
+  LEFT JOIN led_w lw ON lw.line_id = exp.line_id
+  LEFT JOIN theta th ON th.label = c.label AND th.bucket = lw.bucket
+  GROUP BY exp.line_id, c.label, c.log_prior
+),
+best AS (
+  SELECT line_id, label AS prediction FROM (
+    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY round(score, 9) DESC, label COLLATE "C") AS r FROM scores
+  ) WHERE r = 1
+)
+SELECT month, prediction AS class, CAST(sum(cents) AS BIGINT) AS total_cents, count(*) AS n_bookings
+FROM exp JOIN best USING (line_id) GROUP BY month, prediction
+"""
+
+ORACLE_SQL["categorize_ledger_bookings"] = CATEGORIZE_LEDGER_BOOKINGS_SQL
