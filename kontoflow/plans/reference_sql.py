@@ -825,3 +825,43 @@ FROM exp JOIN best USING (line_id) GROUP BY month, prediction
 """
 
 ORACLE_SQL["categorize_ledger_bookings"] = CATEGORIZE_LEDGER_BOOKINGS_SQL
+
+
+TOKENIZE_SQL = _CORPUS_CTE + "SELECT path, words, CAST(len(words) AS INT) AS n_tokens FROM tok"
+
+# Exact term counts over every token of the corpus; terms with at least one
+# percent of all tokens.
+HEAVY_HITTER_TERMS_SQL = _CORPUS_CTE + """
+, t AS (SELECT unnest(words) AS term FROM tok),
+c AS (SELECT term, count(*) AS n FROM t GROUP BY term),
+total AS (SELECT sum(n) AS n_all FROM c)
+SELECT term, CAST(n AS DOUBLE) AS est_count, n / n_all AS share FROM c, total WHERE n >= 0.01 * n_all
+"""
+
+# The document classifier with each directory's numeric code as the class;
+# documents of directories sharing a code train and score as one class.
+_CODE_MODEL = (
+    _CORPUS_CTE.replace("WITH r AS", "WITH codes AS (" + ENCODE_DIRECTORY_LABELS_SQL + "),\nr AS", 1)
+    + _DOCUMENT_MODEL[len(_CORPUS_CTE):]
+    .replace(
+        "docs AS (SELECT path, class, words FROM tok WHERE class IS NOT NULL)",
+        "docs AS (SELECT path, codes.label_code, words FROM tok JOIN codes USING (class))",
+    )
+    .replace("SELECT path, class AS label,", "SELECT path, label_code AS label,")
+    .replace('label COLLATE "C"', "label")
+)
+
+CLASSIFY_DOCUMENTS_WITH_DIRECTORY_CODES_SQL = _CODE_MODEL + """
+SELECT (SELECT count(DISTINCT label) FROM tr) AS n_codes,
+       (SELECT count(*) FROM tr) AS n_train, (SELECT count(*) FROM te) AS n_test,
+       (SELECT count(*) FROM best WHERE prediction = actual) AS n_correct,
+       CASE WHEN (SELECT count(*) FROM te) = 0 THEN NULL
+            ELSE (SELECT count(*) FROM best WHERE prediction = actual) / (SELECT count(*) FROM te) END AS accuracy
+"""
+
+ORACLE_SQL.update({
+    "tokenize": TOKENIZE_SQL,
+    "heavy_hitter_terms": HEAVY_HITTER_TERMS_SQL,
+    "account_month_summary": ACCOUNT_MONTH_SUMMARY_SQL,
+    "classify_documents_with_directory_codes": CLASSIFY_DOCUMENTS_WITH_DIRECTORY_CODES_SQL,
+})
