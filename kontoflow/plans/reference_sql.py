@@ -865,3 +865,24 @@ ORACLE_SQL.update({
     "account_month_summary": ACCOUNT_MONTH_SUMMARY_SQL,
     "classify_documents_with_directory_codes": CLASSIFY_DOCUMENTS_WITH_DIRECTORY_CODES_SQL,
 })
+
+# Category totals with the first word trimmed of Unicode white space (the
+# White_Space property, no-break space included) and upper-cased. DuckDB maps
+# each character to one upper-case character, so 'ß', the one Latin-1 letter
+# whose upper case is two letters, is spelled out as 'SS' first.
+_WHITE_SPACE_CLASS = (
+    "[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+)
+_NOT_WHITE_SPACE_CLASS = "[^" + _WHITE_SPACE_CLASS[1:]
+
+NORMALIZED_CATEGORY_TOTALS_SQL = _LEDGER_CTE + f"""
+, one AS (SELECT DISTINCT line_id, text, cents FROM b),
+w AS (
+  SELECT upper(replace(regexp_extract(regexp_replace(text, '^{_WHITE_SPACE_CLASS}+', ''),
+                                      '^{_NOT_WHITE_SPACE_CLASS}*'), 'ß', 'SS')) AS category, cents
+  FROM one
+)
+SELECT category, CAST(sum(cents) AS BIGINT) AS total_cents, count(*) AS n_bookings FROM w GROUP BY category
+"""
+
+ORACLE_SQL["normalized_category_totals"] = NORMALIZED_CATEGORY_TOTALS_SQL
