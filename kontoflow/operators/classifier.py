@@ -54,6 +54,7 @@ class FittedRun:
     classes: DataFrame
     likelihoods: DataFrame
     predictions: DataFrame  # id, label, prediction, score
+    split: DataFrame  # the examples with their split, stored in the work folder
 
 
 def fit_and_score(
@@ -71,15 +72,19 @@ def fit_and_score(
     scored = nb.predict(classes, likelihoods, test.select("id", "bucket", "weight"), smoothing)
     truth = test.select("id", "label").distinct()
     predictions = truth.join(scored, "id").select("id", "label", "prediction", "score")
-    return FittedRun(classes, likelihoods, predictions)
+    return FittedRun(classes, likelihoods, predictions, split)
 
 
-def accuracy_row(examples: DataFrame, predictions: DataFrame, seed: int = 11, share: float = 0.6) -> DataFrame:
-    """``(n_examples, n_train, n_test, n_correct, accuracy)`` of one run."""
-    docs = with_split(examples.select("id").distinct(), "id", seed, share)
-    n_correct = predictions.select(
+def accuracy_row(run: FittedRun) -> DataFrame:
+    """``(n_examples, n_train, n_test, n_correct, accuracy)`` of one run.
+
+    The example counts come from the run's stored split, so the features are
+    not derived a second time.
+    """
+    n_correct = run.predictions.select(
         F.count_if(F.coalesce(F.col("prediction") == F.col("label"), F.lit(False)))
     ).scalar()
+    docs = run.split.select("id", "split").distinct()
     counts = docs.agg(
         F.count(F.lit(1)).alias("n_examples"),
         F.count_if(F.col("split") == "train").alias("n_train"),

@@ -55,8 +55,8 @@ def train(examples: DataFrame, num_features: int, smoothing: float = 1.0) -> tup
     # The per-class table is as small as the class list; writing it to the
     # shared work folder lets the scalar totals below read it, not recompute it.
     per_class = docs.join(class_weight, "label", "left").fillna(0.0, subset=["W_c"]).checkpoint(eager=True)
-    n_total = per_class.select(F.sum("n_docs")).scalar()
-    n_classes = per_class.select(F.count(F.lit(1))).scalar()
+    totals = per_class.agg(F.sum("n_docs").alias("n"), F.count(F.lit(1)).alias("k")).first()
+    n_total, n_classes = totals["n"], totals["k"]
     classes = per_class.select(
         "label",
         "n_docs",

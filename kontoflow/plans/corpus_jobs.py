@@ -156,8 +156,8 @@ def _document_run(spark: SparkSession, folder: str) -> tuple[DataFrame, clf.Fitt
 
 def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out accuracy of the document classifier trained on directory names."""
-    examples, run = _document_run(spark, folder)
-    row = clf.accuracy_row(examples, run.predictions, SPLIT_SEED, TRAIN_SHARE)
+    _, run = _document_run(spark, folder)
+    row = clf.accuracy_row(run)
     n_classes = run.classes.select(F.count(F.lit(1))).scalar()
     return row.select(
         F.col("n_examples").alias("n_docs"), n_classes.alias("n_classes"), "n_train", "n_test", "n_correct", "accuracy"
@@ -192,7 +192,7 @@ def classify_documents_with_directory_codes(spark: SparkSession, folder: str) ->
     docs = _labelled(spark, folder).where(F.col("class").isNotNull()).join(codes, "class")
     examples, _ = _examples_of(docs, "label_code")
     run = clf.fit_and_score(examples, DOCUMENT_WIDTH, 1.0, SPLIT_SEED, TRAIN_SHARE)
-    row = clf.accuracy_row(examples, run.predictions, SPLIT_SEED, TRAIN_SHARE)
+    row = clf.accuracy_row(run)
     n_codes = run.classes.select(F.count(F.lit(1))).scalar()
     return row.select(n_codes.alias("n_codes"), "n_train", "n_test", "n_correct", "accuracy")
 

@@ -179,8 +179,8 @@ def _expense_run(df: DataFrame, num_features: int = EXPENSE_WIDTH, smoothing: fl
 
 def classify_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out accuracy of the expense classifier (100,000 buckets, seed 11, 60/40)."""
-    examples, run = _expense_run(_annotated(spark, folder))
-    return clf.accuracy_row(examples, run.predictions, SPLIT_SEED, TRAIN_SHARE)
+    _, run = _expense_run(_annotated(spark, folder))
+    return clf.accuracy_row(run)
 
 
 def train_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,8 +221,8 @@ def tune_hash_width(spark: SparkSession, folder: str) -> DataFrame:
     df = _annotated(spark, folder)
     parts = []
     for width in TUNING_WIDTHS:
-        examples, run = _expense_run(df, width)
-        row = clf.accuracy_row(examples, run.predictions, SPLIT_SEED, TRAIN_SHARE)
+        _, run = _expense_run(df, width)
+        row = clf.accuracy_row(run)
         parts.append(row.select(F.lit(width).cast("int").alias("num_features"), "n_test", "n_correct", "accuracy"))
     out = parts[0]
     for part in parts[1:]:
@@ -240,7 +240,7 @@ def tune_smoothing(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for lam in TUNING_SMOOTHING:
         run = clf.fit_and_score(examples, EXPENSE_WIDTH, lam, SPLIT_SEED, TRAIN_SHARE)
-        row = clf.accuracy_row(examples, run.predictions, SPLIT_SEED, TRAIN_SHARE)
+        row = clf.accuracy_row(run)
         parts.append(row.select(F.lit(lam).cast("double").alias("smoothing"), "n_test", "n_correct", "accuracy"))
     out = parts[0]
     for part in parts[1:]:
@@ -352,7 +352,7 @@ def classify_expenses_clean_labels(spark: SparkSession, folder: str) -> DataFram
     rows, _ = clf.featurized_rows(marked, "booking_id", "text", EXPENSE_WIDTH, ["class", "is_example"])
     examples = clf.examples_long(rows, "booking_id", F.col("class"), F.col("is_example"))
     run = clf.fit_and_score(examples, EXPENSE_WIDTH, 1.0, SPLIT_SEED, TRAIN_SHARE)
-    return clf.accuracy_row(examples, run.predictions, SPLIT_SEED, TRAIN_SHARE)
+    return clf.accuracy_row(run)
 
 
 def stage_annotated_csv(spark: SparkSession, folder: str) -> DataFrame:
