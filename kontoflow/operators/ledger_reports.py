@@ -68,9 +68,13 @@ def ledger_report(bookings: DataFrame) -> DataFrame:
     cells = _totals(bookings, "month", "category").checkpoint(eager=True)
     month_sums = cells.groupBy("month").agg(F.sum("total_cents").cast("long").alias("total_cents"))
     category_sums = cells.groupBy("category").agg(F.sum("total_cents").cast("long").alias("total_cents"))
-    months = add_position(month_sums, [F.col("month").asc()]).select(
+    # Months are bounded by the calendar (a four-digit year gives at most
+    # 120,000 of them), so one ordered window numbers them; categories grow
+    # with the data and are numbered by range partitions instead.
+    in_order = Window.orderBy(F.col("month").asc())
+    months = month_sums.select(
         F.lit("month").alias("section"),
-        "position",
+        F.row_number().over(in_order).cast("int").alias("position"),
         F.date_format("month", "yyyy-MM-dd").alias("key"),
         "total_cents",
     )
