@@ -56,32 +56,46 @@ def console_amount(cents: F.Column) -> F.Column:
     return (wrapped_int32(cents).cast("float") / F.lit(100.0)).cast("float").cast("string")
 
 
-def ledger_report(bookings: DataFrame) -> DataFrame:
-    """Months in date order, then categories in order of total, as one table.
+def report_sums(bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(month_sums, category_sums)``: net cents per month and per category.
 
-    Columns: section ('month' or 'category'), position within the section, key
-    (the month's first day as yyyy-MM-dd, or the category), total_cents and
-    total in currency units.
+    One pass over the bookings gives the month-by-category cells; both sums
+    are then taken from that small table.
     """
-    # One pass over the bookings gives the month-by-category cells; both
-    # sections are then summed from that small table.
     cells = _totals(bookings, "month", "category").checkpoint(eager=True)
     month_sums = cells.groupBy("month").agg(F.sum("total_cents").cast("long").alias("total_cents"))
     category_sums = cells.groupBy("category").agg(F.sum("total_cents").cast("long").alias("total_cents"))
-    # Months are bounded by the calendar (a four-digit year gives at most
-    # 120,000 of them), so one ordered window numbers them; categories grow
-    # with the data and are numbered by range partitions instead.
+    return month_sums, category_sums
+
+
+def month_section(month_sums: DataFrame) -> DataFrame:
+    """The report's month rows, numbered in date order.
+
+    Months are bounded by the calendar (a four-digit year gives at most
+    120,000 of them), so one ordered window numbers them; categories grow
+    with the data and are numbered by range partitions instead.
+    """
     in_order = Window.orderBy(F.col("month").asc())
-    months = month_sums.select(
+    return month_sums.select(
         F.lit("month").alias("section"),
         F.row_number().over(in_order).cast("int").alias("position"),
         F.date_format("month", "yyyy-MM-dd").alias("key"),
         "total_cents",
     )
+
+
+def ledger_report(bookings: DataFrame) -> DataFrame:
+    """Months in date order, then categories in order of total, as one table.
+
+    Columns: section ('month' or 'category'), position within the section, key
+    (the month's first day as yyyy-MM-dd, or the category), total_cents and
+    total in currency units.
+    """
+    month_sums, category_sums = report_sums(bookings)
     categories = add_position(
         category_sums, [F.col("total_cents").asc(), F.col("category").asc()]
     ).select(F.lit("category").alias("section"), "position", F.col("category").alias("key"), "total_cents")
-    return months.unionByName(categories).withColumn("total", to_currency_units())
+    return month_section(month_sums).unionByName(categories).withColumn("total", to_currency_units())
 
 
 def category_month_totals(bookings: DataFrame) -> DataFrame:

@@ -204,12 +204,15 @@ def ledger_report_reference_format(spark: SparkSession, folder: str) -> DataFram
     ``2.1474836E7``). Lines that are not bookings are left out, where the
     console job stopped at the first one.
     """
-    report = rep.ledger_report(_bookings(spark, folder, "month", "category", "cents"))
+    month_sums, category_sums = rep.report_sums(_bookings(spark, folder, "month", "category", "cents"))
     shown = rep.console_amount(F.col("total_cents"))
-    ordered = report.withColumn("_int", rep.wrapped_int32(F.col("total_cents")))
-    categories = ordered.where(F.col("section") == "category")
-    reranked = add_position(categories.drop("position"), [F.col("_int").asc(), F.col("key").asc()])
-    out = ordered.where(F.col("section") == "month").unionByName(reranked.select(*ordered.columns))
+    wrapped = category_sums.select(
+        F.col("category").alias("key"), "total_cents", rep.wrapped_int32(F.col("total_cents")).alias("_int")
+    )
+    categories = add_position(wrapped, [F.col("_int").asc(), F.col("key").asc()]).select(
+        F.lit("category").alias("section"), "position", "key", "total_cents"
+    )
+    out = rep.month_section(month_sums).unionByName(categories)
     return out.select(
         "section",
         "position",
