@@ -97,15 +97,23 @@ _BOOKING_COLUMNS = (
 )
 
 
-def valid_bookings(lines: DataFrame, columns: tuple[str, ...] = _BOOKING_COLUMNS) -> DataFrame:
+def valid_bookings(
+    lines: DataFrame,
+    columns: tuple[str, ...] = _BOOKING_COLUMNS,
+    cluster_by: tuple[str, ...] = (),
+) -> DataFrame:
     """Typed bookings, one per distinct valid line, with only ``columns`` kept.
 
     Invalid lines are filtered out and columns pruned before the rows are
     collapsed on ``line_id``, so the de-duplicating shuffle is as narrow as it
-    can be.
+    can be. With ``cluster_by`` (a subset of ``columns``) the bookings are
+    hash-partitioned by those columns instead, before collapsing: every later
+    window or grouping whose keys include them then reuses that one shuffle.
     """
     cols = list(dict.fromkeys(["line_id", *columns]))
     parsed = parse_lines(lines).where(F.col("is_booking")).select(*cols)
+    if cluster_by:
+        parsed = parsed.repartition(*cluster_by)
     return distinct_lines(parsed)
 
 

@@ -262,7 +262,8 @@ def export_file_validation(lines: DataFrame) -> DataFrame:
     )
 
 
-_IDENTITY = ["account_id", "booked", "text", "cents"]
+#: Columns that identify a booking across export files.
+BOOKING_IDENTITY = ("account_id", "booked", "text", "cents")
 
 
 def delivered_once(bookings: DataFrame) -> DataFrame:
@@ -272,15 +273,16 @@ def delivered_once(bookings: DataFrame) -> DataFrame:
     occurrence number among equal identities of one file (by line number), so
     two equal bookings in one file stay two bookings. Of the copies, the one
     from the earliest file (by export time, then name) is kept, with
-    ``n_copies`` the number of files carrying it.
+    ``n_copies`` the number of files carrying it. Input hash-partitioned by
+    ``BOOKING_IDENTITY`` is numbered and grouped without another shuffle.
     """
-    in_file = Window.partitionBy("export_name", *_IDENTITY).orderBy("line_no", "line_id")
+    in_file = Window.partitionBy("export_name", *BOOKING_IDENTITY).orderBy("line_no", "line_id")
     numbered = bookings.withColumn("_k", F.row_number().over(in_file))
     first = F.min_by(
         F.struct("line_id", "export_name", "exported_at"),
         F.struct("exported_at", "export_name", "line_no", "line_id"),
     )
-    grouped = numbered.groupBy(*_IDENTITY, "_k").agg(
+    grouped = numbered.groupBy(*BOOKING_IDENTITY, "_k").agg(
         first.alias("_first"), F.count(F.lit(1)).cast("int").alias("n_copies")
     )
     return grouped.select(

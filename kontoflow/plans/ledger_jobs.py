@@ -55,19 +55,21 @@ def export_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     return rep.export_file_validation(_lines(spark, folder))
 
 
+def _delivered_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings with their file fields, clustered by booking identity for ``delivered_once``."""
+    columns = ("account_id", "export_name", "line_no", "exported_at", "booked", "text", "cents")
+    return bk.valid_bookings(_lines(spark, folder), columns, cluster_by=rep.BOOKING_IDENTITY)
+
+
 def dedupe_overlapping_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Each booking once, from the earliest export file that carried it."""
-    kept = rep.delivered_once(
-        _bookings(spark, folder, "account_id", "export_name", "line_no", "exported_at", "booked", "text", "cents")
-    )
+    kept = rep.delivered_once(_delivered_bookings(spark, folder))
     return kept.select("line_id", "account_id", "export_name", "booked", "text", "cents", "n_copies")
 
 
 def upsert_ledger_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplicated bookings table as merging all export files gives it."""
-    kept = rep.delivered_once(
-        _bookings(spark, folder, "account_id", "export_name", "line_no", "exported_at", "booked", "text", "cents")
-    )
+    kept = rep.delivered_once(_delivered_bookings(spark, folder))
     return kept.select("line_id", "account_id", "booked", "text", "cents", "export_name", "exported_at")
 
 
