@@ -63,7 +63,6 @@ def train(examples: DataFrame, num_features: int, smoothing: float = 1.0) -> tup
         (F.log(F.col("n_docs") + F.lit(lam)) - F.log(n_total + n_classes * F.lit(lam))).alias("log_prior"),
         F.log(F.col("W_c") + F.lit(float(num_features) * lam)).alias("log_denom"),
     )
-    classes = classes.checkpoint(eager=True)
     likelihoods = pair_weights.join(classes.select("label", "log_denom"), "label").select(
         "label",
         "bucket",
