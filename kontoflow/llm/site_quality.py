@@ -27,7 +27,7 @@ from kontoflow.llm.tables import stored
 TRAINING_ROWS = 20_000
 MEASURES = ("symbols", "shouting", "capitals", "variety", "word_length", "long_words", "stops", "repeated_lines", "length")
 #: Weight of one squared coefficient against the log likelihood of the labels.
-RIDGE = 1.0
+RIDGE = 0.01
 
 
 def text_measures(text: str) -> list[float]:
