@@ -48,7 +48,7 @@ def bucket(term: Column, num_features: int) -> Column:
 
 def sorted_buckets(words: Column, num_features: int) -> Column:
     """Buckets of all tokens of a document, in ascending order."""
-    return F.array_sort(F.transform(words, lambda t: bucket(t, num_features)))
+    return F.sort_array(F.transform(words, lambda t: bucket(t, num_features)))
 
 
 def run_ends(sorted_b: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kontoflow.functions.text import split_of
 from kontoflow.operators import features as fx
 from kontoflow.operators import naive_bayes as nb
+from kontoflow.session import stored
 
 
 def featurized_rows(
@@ -31,7 +32,7 @@ def featurized_rows(
     ``tf`` and ``weight``, with one NULL-bucket row for a row without tokens.
     """
     tf = fx.term_frequencies(df, text_col, num_features, [id_col, *keep], keep_empty=True)
-    idf = fx.fit_idf(tf, df).checkpoint(eager=True)
+    idf = stored(fx.fit_idf(tf, df), "idf")
     return fx.apply_idf(tf, idf), idf
 
 
@@ -65,7 +66,7 @@ def fit_and_score(
     share: float = 0.6,
 ) -> FittedRun:
     """Train on the training split of ``examples`` and score its test split."""
-    split = with_split(examples, "id", seed, share).checkpoint(eager=True)
+    split = stored(with_split(examples, "id", seed, share), "split-examples")
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     classes, likelihoods = nb.train(train, num_features, smoothing)

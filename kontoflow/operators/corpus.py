@@ -37,7 +37,7 @@ def term_counts_per_document(df: DataFrame, id_col: str, text_col: str, keep: li
     Tokens are sorted and run-length counted inside the row, so this needs
     no shuffle.
     """
-    staged = df.select(id_col, *keep, F.array_sort(tokens(F.col(text_col))).alias("_t"))
+    staged = df.select(id_col, *keep, F.sort_array(tokens(F.col(text_col))).alias("_t"))
     staged = staged.withColumn("_e", run_ends(F.col("_t")))
     return staged.select(id_col, *keep, F.inline(run_counts(F.col("_t"), F.col("_e"), "term", "n")))
 
@@ -87,24 +87,17 @@ def class_counts(labelled: DataFrame) -> DataFrame:
 
 
 def cross_posted(labelled: DataFrame) -> DataFrame:
-    """Contents held by two or more files, compared byte for byte.
+    """Contents held by two or more files, told apart by SHA-256 digest and length.
 
-    Files are first grouped by a SHA-256 digest and length of their content,
-    which moves only the digests. Only the files in groups of two or more are
-    then grouped again on the content itself, so the comparison is exact while
-    unique contents are never shuffled.
+    One aggregation that moves paths, classes and digests, never contents.
     """
-    docs = labelled.where(F.col("content") != "").select(
-        "path", "class", "content", F.sha2(F.col("content"), 256).alias("_h"),
-        F.octet_length("content").cast("long").alias("n_bytes"),
+    digests = labelled.where(F.col("content") != "").select(
+        "path", "class", F.sha2("content", 256).alias("_h"), F.octet_length("content").cast("long").alias("n_bytes")
     )
-    repeated = docs.groupBy("_h", "n_bytes").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    candidates = docs.join(repeated.select("_h", "n_bytes"), ["_h", "n_bytes"], "left_semi")
-    grouped = candidates.groupBy("content").agg(
+    grouped = digests.groupBy("_h", "n_bytes").agg(
         F.min("path").alias("first_path"),
         F.count(F.lit(1)).alias("n_files"),
-        F.array_sort(F.collect_set("class")).alias("classes"),
-        F.first("n_bytes").alias("n_bytes"),
+        F.sort_array(F.collect_set("class")).alias("classes"),
     )
     return grouped.where(F.col("n_files") > 1).select("first_path", "n_files", "classes", "n_bytes")
 

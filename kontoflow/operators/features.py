@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kontoflow.functions.text import bucket, run_counts, run_ends, sorted_buckets, tokens
+from kontoflow.session import stored
 
 
 def tokenized(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -107,7 +108,7 @@ def featurize(
 ) -> DataFrame:
     """TF-IDF rows ``(id, *keep, bucket, tf, weight)`` with IDF fitted on all of ``df``."""
     tf = term_frequencies(df, text_col, num_features, [id_col, *keep], keep_empty)
-    idf = fit_idf(tf, df)
+    idf = stored(fit_idf(tf, df), "idf")
     return apply_idf(tf, idf).select(id_col, *keep, "bucket", "tf", "weight")
 
 

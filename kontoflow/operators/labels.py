@@ -55,7 +55,7 @@ def same_booking_groups(df: DataFrame, id_col: str = "booking_id") -> DataFrame:
     return df.groupBy(*BOOKING_FIELDS).agg(
         F.min(id_col).alias("first_id"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.array_sort(F.collect_set("label")).alias("labels"),
+        F.sort_array(F.collect_set("label")).alias("labels"),
         F.min_by(F.struct(*cols), F.col(id_col)).alias("first"),
     )
 

@@ -293,5 +293,6 @@ def delivered_once(bookings: DataFrame) -> DataFrame:
         "booked",
         "text",
         "cents",
+        F.col("_k").alias("occurrence"),
         "n_copies",
     )

@@ -36,8 +36,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kontoflow.session import stored
+
 #: Classes packed per row when scoring the per-class base lines.
 CLASS_CHUNK = 4096
+#: Copies of each chunk, so that documents meet a large class table in many tasks.
+CHUNK_COPIES = 64
 
 _SCORE_DIGITS = 9
 
@@ -54,21 +58,22 @@ def train(examples: DataFrame, num_features: int, smoothing: float = 1.0) -> tup
     class_weight = pair_weights.groupBy("label").agg(F.sum("w_cb").alias("W_c"))
     # The per-class table is as small as the class list; writing it to the
     # shared work folder lets the scalar totals below read it, not recompute it.
-    per_class = docs.join(class_weight, "label", "left").fillna(0.0, subset=["W_c"]).checkpoint(eager=True)
+    per_class = stored(docs.join(class_weight, "label", "left").fillna(0.0, subset=["W_c"]), "class-totals")
     totals = per_class.agg(F.sum("n_docs").alias("n"), F.count(F.lit(1)).alias("k")).first()
     n_total, n_classes = totals["n"], totals["k"]
-    classes = per_class.select(
+    # Stored tables have a known size: joining a short class list is a broadcast.
+    classes = stored(per_class.select(
         "label",
         "n_docs",
         (F.log(F.col("n_docs") + F.lit(lam)) - F.log(n_total + n_classes * F.lit(lam))).alias("log_prior"),
         F.log(F.col("W_c") + F.lit(float(num_features) * lam)).alias("log_denom"),
-    )
+    ), "classes")
     likelihoods = pair_weights.join(classes.select("label", "log_denom"), "label").select(
         "label",
         "bucket",
         (F.log(F.col("w_cb") + F.lit(lam)) - F.col("log_denom")).alias("theta"),
     )
-    return classes, likelihoods.checkpoint(eager=True)
+    return classes, stored(likelihoods, "likelihoods")
 
 
 def model_rows(classes: DataFrame, likelihoods: DataFrame) -> DataFrame:
@@ -146,11 +151,15 @@ def _best_lines(line: DataFrame, doc_weight: DataFrame, id_col: str, lam: float)
         line.withColumn("_chunk", F.pmod(F.hash("label"), n_chunks))
         .groupBy("_chunk")
         .agg(F.collect_list(F.struct("label", "log_prior", "log_denom")).alias("_cls"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(CHUNK_COPIES - 1))))
     )
     per_chunk = doc_weight.select(
-        id_col, "W_d", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk")
+        id_col,
+        "W_d",
+        F.pmod(F.hash(id_col), F.lit(CHUNK_COPIES)).alias("_copy"),
+        F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk"),
     )
-    scored = per_chunk.join(packed, "_chunk")
+    scored = per_chunk.join(packed, ["_chunk", "_copy"])
     w = F.col("W_d")
 
     def candidate(c: Column) -> Column:

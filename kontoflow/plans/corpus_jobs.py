@@ -18,7 +18,7 @@ from kontoflow.operators import corpus as cp
 from kontoflow.operators import features as fx
 from kontoflow.operators import naive_bayes as nb
 from kontoflow.operators.labels import directory_codes
-from kontoflow.session import read_table, spread
+from kontoflow.session import read_table, stored
 
 #: The corpus root that the file URIs of the corpus tables start with.
 CORPUS_ROOT = "file:/srv/corpus"
@@ -29,7 +29,7 @@ TRAIN_SHARE = 0.6
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "corpus_files"))
+    return read_table(spark, folder, "corpus_files")
 
 
 def _labelled(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,9 +159,10 @@ def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
     _, run = _document_run(spark, folder)
     row = clf.accuracy_row(run)
     n_classes = run.classes.select(F.count(F.lit(1))).scalar()
-    return row.select(
+    result = row.select(
         F.col("n_examples").alias("n_docs"), n_classes.alias("n_classes"), "n_train", "n_test", "n_correct", "accuracy"
     )
+    return stored(result, "document-accuracy")
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,8 +177,8 @@ def train_document_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """The document model on the training split, as rows per class and bucket."""
     examples, _ = _document_examples(spark, folder)
     train = clf.with_split(examples, "id", SPLIT_SEED, TRAIN_SHARE).where(F.col("split") == "train").drop("split")
-    classes, likelihoods = nb.train(train, DOCUMENT_WIDTH, 1.0)
-    return nb.model_rows(classes, likelihoods)
+    classes, likelihoods = nb.train(stored(train, "training-examples"), DOCUMENT_WIDTH, 1.0)
+    return stored(nb.model_rows(classes, likelihoods), "document-model")
 
 
 def predict_document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from kontoflow.operators import classifier as clf
 from kontoflow.operators import features as fx
 from kontoflow.operators import naive_bayes as nb
 from kontoflow.operators.labels import clean_labels, same_booking_groups
-from kontoflow.session import fresh_folder, read_table, spread
+from kontoflow.session import fresh_folder, read_table, stored
 from kontoflow.sources.delimited import round_trip
 
 #: Hash width of the expense classifier's features.
@@ -37,7 +37,7 @@ TUNING_SMOOTHING = (0.01, 0.1, 0.5, 1.0, 2.0)
 
 
 def _annotated(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "annotated_bookings"))
+    return read_table(spark, folder, "annotated_bookings")
 
 
 def _is_labelled() -> Column:
@@ -161,7 +161,7 @@ def hash_bucket_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Buckets shared by two or more distinct booking-text terms at 100,000 buckets."""
     terms = _annotated(spark, folder).select(F.explode(tokens(F.col("text"))).alias("term")).distinct()
     by_bucket = terms.groupBy(fx.term_bucket(F.col("term"), EXPENSE_WIDTH).alias("bucket")).agg(
-        F.count(F.lit(1)).cast("int").alias("n_terms"), F.array_sort(F.collect_list("term")).alias("terms")
+        F.count(F.lit(1)).cast("int").alias("n_terms"), F.sort_array(F.collect_list("term")).alias("terms")
     )
     return by_bucket.where(F.col("n_terms") >= 2)
 
@@ -180,14 +180,14 @@ def _expense_run(df: DataFrame, num_features: int = EXPENSE_WIDTH, smoothing: fl
 def classify_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out accuracy of the expense classifier (100,000 buckets, seed 11, 60/40)."""
     _, run = _expense_run(_annotated(spark, folder))
-    return clf.accuracy_row(run)
+    return stored(clf.accuracy_row(run), "expense-accuracy")
 
 
 def train_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """The expense model fitted on the training split, as rows per class and bucket."""
     examples = _expense_examples(_annotated(spark, folder), EXPENSE_WIDTH)
     train = clf.with_split(examples).where(F.col("split") == "train").drop("split")
-    classes, likelihoods = nb.train(train, EXPENSE_WIDTH, 1.0)
+    classes, likelihoods = nb.train(stored(train, "training-examples"), EXPENSE_WIDTH, 1.0)
     return nb.model_rows(classes, likelihoods)
 
 
@@ -234,9 +234,9 @@ def tune_smoothing(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out accuracy of the expense classifier at each smoothing strength.
 
     The features do not depend on the smoothing, so they are computed once and
-    checkpointed to the shared work folder for the five fits.
+    stored in the shared work folder for the five fits.
     """
-    examples = _expense_examples(_annotated(spark, folder), EXPENSE_WIDTH).checkpoint(eager=True)
+    examples = stored(_expense_examples(_annotated(spark, folder), EXPENSE_WIDTH), "expense-examples")
     parts = []
     for lam in TUNING_SMOOTHING:
         run = clf.fit_and_score(examples, EXPENSE_WIDTH, lam, SPLIT_SEED, TRAIN_SHARE)
@@ -252,7 +252,7 @@ def _full_model(df: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFra
     """Model on all labelled expenses: (rows, idf, classes, likelihoods)."""
     rows, idf = _expense_rows(df, EXPENSE_WIDTH)
     examples = clf.examples_long(rows, "booking_id", F.col("label"), _is_labelled() & F.col("is_expense"))
-    classes, likelihoods = nb.train(examples, EXPENSE_WIDTH, 1.0)
+    classes, likelihoods = nb.train(stored(examples, "expense-examples"), EXPENSE_WIDTH, 1.0)
     return rows, idf, classes, likelihoods
 
 
@@ -299,7 +299,7 @@ def predict_unlabelled_expenses(spark: SparkSession, folder: str) -> DataFrame:
         F.col("booking_id").alias("id"), "bucket", "weight"
     )
     scored = nb.predict(classes, likelihoods, targets)
-    return scored.select(F.col("id").alias("booking_id"), "prediction", "score")
+    return stored(scored.select(F.col("id").alias("booking_id"), "prediction", "score"), "suggested-classes")
 
 
 def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,7 +309,7 @@ def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     rows, idf = _expense_rows(df, EXPENSE_WIDTH)
     examples = clf.examples_long(rows, "booking_id", F.col("label"), _is_labelled() & F.col("is_expense"))
     train = clf.with_split(examples).where(F.col("split") == "train").drop("split")
-    classes, likelihoods = nb.train(train, EXPENSE_WIDTH, 1.0)
+    classes, likelihoods = nb.train(stored(train, "training-examples"), EXPENSE_WIDTH, 1.0)
     idf.write.parquet(os.path.join(target, "idf"))
     classes.write.parquet(os.path.join(target, "classes"))
     likelihoods.write.parquet(os.path.join(target, "likelihoods"))
@@ -329,10 +329,11 @@ def categorize_ledger_bookings(spark: SparkSession, folder: str) -> DataFrame:
     tf = fx.term_frequencies(expenses, "text", EXPENSE_WIDTH, [F.col("line_id").alias("id")], keep_empty=True)
     targets = fx.apply_idf(tf, idf, fx.unseen_bucket_idf(idf))
     scored = nb.predict(classes, likelihoods, targets.select("id", "bucket", "weight"))
-    labelled = expenses.select(F.col("line_id").alias("id"), "month", "cents").join(scored, "id")
-    return labelled.groupBy("month", F.col("prediction").alias("class")).agg(
+    labelled = stored(expenses.select(F.col("line_id").alias("id"), "month", "cents").join(scored, "id"), "booking-classes")
+    totals = labelled.groupBy("month", F.col("prediction").alias("class")).agg(
         F.sum("cents").cast("long").alias("total_cents"), F.count(F.lit(1)).alias("n_bookings")
     )
+    return stored(totals, "class-month-totals")
 
 
 def classify_expenses_clean_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,7 +353,7 @@ def classify_expenses_clean_labels(spark: SparkSession, folder: str) -> DataFram
     rows, _ = clf.featurized_rows(marked, "booking_id", "text", EXPENSE_WIDTH, ["class", "is_example"])
     examples = clf.examples_long(rows, "booking_id", F.col("class"), F.col("is_example"))
     run = clf.fit_and_score(examples, EXPENSE_WIDTH, 1.0, SPLIT_SEED, TRAIN_SHARE)
-    return clf.accuracy_row(run)
+    return stored(clf.accuracy_row(run), "clean-label-accuracy")
 
 
 def stage_annotated_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from kontoflow.operators import bookings as bk
 from kontoflow.operators import ledger_reports as rep
+from kontoflow.operators.booking_merge import merge_exports
 from kontoflow.operators.ranking import add_position
-from kontoflow.session import read_table, spread
+from kontoflow.session import fresh_folder, read_table, stored
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "ledger_lines"))
+    return read_table(spark, folder, "ledger_lines")
 
 
 def _bookings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -26,8 +27,13 @@ def _bookings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def ledger_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Net flow per month in date order, then per category in order of total."""
-    return rep.ledger_report(_bookings(spark, folder, "month", "category", "cents"))
+    """Net flow per month in date order, then per category in order of total.
+
+    The report and the lines it leaves out, with their reasons, are stored as
+    tables ``ledger-report`` and ``quarantine`` in the work folder.
+    """
+    stored(quarantine_ledger_lines(spark, folder), "quarantine")
+    return stored(rep.ledger_report(_bookings(spark, folder, "month", "category", "cents")), "ledger-report")
 
 
 def ledger_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,8 +47,13 @@ def ledger_category_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_ledger_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed bookings table: one row per distinct valid export line."""
-    return _bookings(spark, folder)
+    """Typed bookings, one row per distinct valid export line.
+
+    They are stored as table ``bookings`` in the work folder, and all other
+    lines with the rule they break as table ``quarantine``.
+    """
+    stored(quarantine_ledger_lines(spark, folder), "quarantine")
+    return stored(_bookings(spark, folder), "bookings")
 
 
 def quarantine_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +79,8 @@ def dedupe_overlapping_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_ledger_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    """The deduplicated bookings table as merging all export files gives it."""
-    kept = rep.delivered_once(_delivered_bookings(spark, folder))
+    """Merge all export files into a new bookings table and return what it holds."""
+    kept = merge_exports(_lines(spark, folder), fresh_folder(spark, "bookings-table"))
     return kept.select("line_id", "account_id", "booked", "text", "cents", "export_name", "exported_at")
 
 

@@ -1,23 +1,23 @@
 """Structured Streaming jobs that keep totals current as new files arrive.
 
 All jobs share one pattern. A file stream source reads new Parquet files of
-a landing folder in arrival order. Repeated deliveries are dropped by the
-stream's own de-duplication state, which lives in the checkpoint. Each
-micro-batch is then reduced to *increments* (partial sums per key) and
+a landing folder in arrival order. Each micro-batch is then reduced to *increments* (partial sums per key) and
 written by ``foreachBatch`` to ``<output>/batch_id=<n>``, overwriting that
 folder. Because a restarted query replays an unfinished batch under the same
 id, the overwrite makes every batch land exactly once. The current state is
 the sum of all increments per key, read with ``current_totals``; late rows
 simply add an increment to an old key.
 
-No aggregation state is kept in the stream, so state stays as small as the
-de-duplication needs, and the increments table grows with the number of
-batches times the keys each batch touches.
+Ledger lines are never too late. The ids of landed lines are kept as a table
+by export day, and a batch looks up only the days its own lines were exported
+on, because copies of a line share their export time. Corpus paths are
+remembered by the stream itself.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,9 @@ from kontoflow.operators.bookings import parse_lines
 
 BatchFn = Callable[[DataFrame, int], None]
 
+#: Most files that one micro-batch takes.
+FILES_PER_BATCH = 1000
+
 
 def _write_increment(df: DataFrame, output: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
@@ -57,26 +60,28 @@ def current_totals(spark: SparkSession, output: str, keys: Sequence[str], sums:
     return increments.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in sums])
 
 
-def ledger_line_stream(
-    spark: SparkSession,
-    landing: str,
-    schema: StructType,
-    files_per_batch: int = 1,
-    late_delivery: str = "7 days",
-) -> DataFrame:
-    """Export lines arriving in ``landing``, each ``line_id`` once.
+#: Export day of lines without an export time.
+_NO_DAY = "1970-01-01"
+
 
-    Repeated loads of a line are exact copies with the same export time, so
-    de-duplication only has to remember ids for ``late_delivery`` of export
-    time; the watermark then evicts them and the state stays bounded.
+def new_lines(batch: DataFrame, landed: str, batch_id: int) -> DataFrame:
+    """Lines of a batch that no earlier batch had, each ``line_id`` once; records them in ``landed``.
+
+    Later batches are ignored, and so is what an earlier attempt at this one
+    recorded, so a replayed batch sees the same new lines again.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-        .withWatermark("exported_at", late_delivery)
-        .dropDuplicatesWithinWatermark(["line_id"])
-    )
+    spark = batch.sparkSession
+    day = F.coalesce(F.to_date("exported_at"), F.lit(_NO_DAY).cast("date"))
+    once = batch.withColumn("_day", day).dropDuplicates(["line_id"])
+    if batch_id > 0:
+        days = [r["_day"] for r in once.select("_day").distinct().collect()]  # the calendar bounds them
+        kind = batch.schema["line_id"].dataType.simpleString()
+        seen = spark.read.schema(f"line_id {kind}, batch_id long, exported_on date").parquet(landed)
+        seen = seen.where((F.col("batch_id") < batch_id) & F.col("exported_on").isin(days))
+        once = once.join(seen.select("line_id"), "line_id", "left_anti")
+    ids = once.select("line_id", F.col("_day").alias("exported_on"))
+    ids.write.mode("overwrite").partitionBy("exported_on").parquet(os.path.join(landed, f"batch_id={batch_id}"))
+    return once.drop("_day")
 
 
 def booking_increments(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,19 +99,26 @@ def maintain_booking_totals(
     output: str,
     checkpoint: str,
     keys: Sequence[str],
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Run the booking-totals stream over ``landing`` and return the current totals."""
-    stream = ledger_line_stream(spark, landing, schema, files_per_batch)
+    """Run the booking-totals stream over ``landing`` and return the current totals.
+
+    Under ``output`` lie the increments, the ids of landed lines and a table
+    of the totals after each run, ``totals/run=<id>``.
+    """
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    increments, landed = os.path.join(output, "increments"), os.path.join(output, "landed")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_increment(booking_increments(batch, keys), output, batch_id)
+        _write_increment(booking_increments(new_lines(batch, landed, batch_id), keys), increments, batch_id)
 
     run_available(stream, on_batch, checkpoint)
-    return current_totals(spark, output, keys, ["total_cents", "n_bookings"])
+    totals = os.path.join(output, "totals", f"run={uuid.uuid4().hex}")
+    current_totals(spark, increments, keys, ["total_cents", "n_bookings"]).write.parquet(totals)
+    return spark.read.parquet(totals)
 
 
-def corpus_file_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def corpus_file_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Corpus files arriving in ``landing``; a path already seen is dropped."""
     return (
         spark.readStream.schema(schema)
@@ -123,7 +135,7 @@ def maintain_document_frequencies(
     output: str,
     checkpoint: str,
     num_features: int,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep per-bucket document frequencies current; returns ``(bucket, doc_freq, idf, n_docs)``.
 
@@ -157,7 +169,7 @@ def maintain_suggestions(
     output: str,
     checkpoint: str,
     score_batch: Callable[[DataFrame], DataFrame],
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Score each arriving batch with ``score_batch`` and return all suggestions."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
