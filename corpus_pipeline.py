@@ -14,8 +14,8 @@ from kontoflow.llm.line_quality import clean_lines
 from kontoflow.llm.near_duplicates import near_duplicates
 from kontoflow.llm.sequence_packing import pack_sequences
 from kontoflow.llm.source_mixing import mix_sources
-from kontoflow.llm.tables import stored, word_count
-from kontoflow.session import read_table
+from kontoflow.llm.tables import word_count
+from kontoflow.session import read_table, stored
 
 
 def _with_text(docs: DataFrame, changed: DataFrame, text: str) -> DataFrame:

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kontoflow.llm.tables import WHITE_CHARS, ascii_lower, stored
+from kontoflow.llm.tables import WHITE_CHARS, ascii_lower
+from kontoflow.session import stored
 
 #: Lines per word of a bitmap.
 BITS = 64

@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kontoflow.llm.tables import stored
+from kontoflow.session import stored
+
 
 #: Documents that are packed together.
 GROUP = 4096
@@ -62,7 +63,7 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
 
 def _pack(capacity: int, per_source: int):
     def pack(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["_size", "_key"], ascending=[False, True], ignore_index=True)
+        part = part.sort_values(["_size", "_key"], ascending=[False, True], ignore_index=True).astype({"_doc": object})
         full, rest = part["_size"] // capacity, part["_size"] % capacity
         cuts = part.loc[part.index.repeat(full), ["_doc"]]
         cuts = cuts.assign(start=cuts.groupby(level=0).cumcount() * capacity, length=capacity, offset=0)

@@ -20,8 +20,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kontoflow.llm.tables import stored, word_count
+from kontoflow.llm.tables import word_count
 from kontoflow.operators.ranking import add_position
+from kontoflow.session import stored
 
 #: Documents that one task balances at a time.
 BLOCK = 2000

@@ -1,29 +1,16 @@
-"""Stored intermediate tables and the word pattern that all operators share."""
+"""The word pattern that all operators share."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kontoflow.session import fresh_folder
-
 WHITE = r"\x20\x09-\x0D"
 WORD = f"[^{WHITE}]+"
 WHITE_CHARS = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and return the table read back.
-
-    This cuts the lineage on storage that every executor reaches, and gives
-    later joins a table whose size is known when they are planned.
-    """
-    folder = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def word_count(text: Column) -> Column:
     """Number of words of a text; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

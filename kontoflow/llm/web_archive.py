@@ -28,8 +28,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kontoflow.llm.tables import stored
-from kontoflow.session import fresh_folder
+from kontoflow.session import fresh_folder, stored
 
 #: Bytes after which a task starts a new archive file.
 FILE_BYTES = 1 << 30
