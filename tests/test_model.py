@@ -12,42 +12,54 @@ from kontoflow.operators import features as fx
 from kontoflow.operators import naive_bayes as nb
 from kontoflow.operators.ranking import add_position, top_k_per_group
 
-# Five labelled sentences, made up for the test.
+WIDTH = 10_000
+# Made-up purchases; their terms fall into different buckets at this width.
 SENTENCES = [
-    (1, "food", "MERKUR Wien abc"),
-    (2, "car", "OMV Tankstelle"),
-    (3, "food", "MERKUR Markt"),
-    (4, "food", "Vapiano"),
-    (5, "car", "OMV Vapiano Merkur Merkur"),
+    (1, "home", "Lampe Regal Lampe"),
+    (2, "leisure", "Kino Karte"),
+    (3, "home", "Regal Brett"),
+    (4, "home", "Farbe"),
+    (5, "leisure", "Kino Farbe regal"),
 ]
+DOC_FREQ = {"lampe": 1, "regal": 3, "kino": 2, "karte": 1, "brett": 1, "farbe": 2}
+IDF = {t: math.log(6 / (n + 1)) for t, n in DOC_FREQ.items()}
 
 
 def _sentences(spark):
     return spark.createDataFrame(SENTENCES, "id long, label string, text string")
 
 
-def test_idf_of_the_five_sentences(spark):
-    df = _sentences(spark)
-    tf = fx.term_frequencies(df, "text", 100, ["id"])
-    idf = {r.bucket: (r.doc_freq, round(r.idf, 6)) for r in fx.fit_idf(tf, df).collect()}
-    assert idf == {
-        6: (3, 0.405465), 44: (2, 0.693147), 49: (1, 1.098612), 56: (1, 1.098612),
-        63: (1, 1.098612), 86: (2, 0.693147), 98: (1, 1.098612),
-    }
-    row5 = {r.bucket: r.tf for r in tf.where("id = 5").collect()}
-    assert row5 == {6: 2, 44: 1, 86: 1}
+def _buckets(spark):
+    terms = spark.createDataFrame([(t,) for t in DOC_FREQ], "term string")
+    found = {r.term: r.b for r in terms.select("term", fx.term_bucket(F.col("term"), WIDTH).alias("b")).collect()}
+    assert len(set(found.values())) == len(found)
+    return found
 
 
-def test_naive_bayes_scores_of_row_five(spark):
-    df = _sentences(spark)
-    rows, _ = clf.featurized_rows(df, "id", "text", 100, ["label"])
+def test_idf_of_small_sentences(spark):
+    df, bucket = _sentences(spark), _buckets(spark)
+    tf = fx.term_frequencies(df, "text", WIDTH, ["id"])
+    idf = {r.bucket: (r.doc_freq, round(r.idf, 9)) for r in fx.fit_idf(tf, df).collect()}
+    assert idf == {bucket[t]: (n, round(IDF[t], 9)) for t, n in DOC_FREQ.items()}
+    assert {r.bucket: r.tf for r in tf.where("id = 1").collect()} == {bucket["lampe"]: 2, bucket["regal"]: 1}
+
+
+def test_naive_bayes_score_by_hand(spark):
+    rows, _ = clf.featurized_rows(_sentences(spark), "id", "text", WIDTH, ["label"])
     examples = clf.examples_long(rows, "id", F.col("label"), F.lit(True))
-    train = examples.where("id < 5")
-    classes, likelihoods = nb.train(train, 100, 1.0)
-    got = {r.label: (round(r.log_prior, 6), round(r.log_denom, 6)) for r in classes.collect()}
-    assert got == {"car": (-1.098612, 4.622929), "food": (-0.405465, 4.652053)}
-    pred = nb.predict(classes, likelihoods, examples.where("id = 5").select("id", "bucket", "weight")).collect()
-    assert [(p.prediction, round(p.score, 6)) for p in pred] == [("food", -9.780503)]
+    classes, likelihoods = nb.train(examples.where("id < 5"), WIDTH, 1.0)
+    home = {"lampe": 2 * IDF["lampe"], "regal": 2 * IDF["regal"], "brett": IDF["brett"], "farbe": IDF["farbe"]}
+    leisure = {"kino": IDF["kino"], "karte": IDF["karte"]}
+    prior = {"home": math.log(4 / 6), "leisure": math.log(2 / 6)}
+    score = {}
+    for label, weights in (("home", home), ("leisure", leisure)):
+        denominator = math.log(sum(weights.values()) + WIDTH)
+        terms = [IDF[t] * (math.log(weights.get(t, 0) + 1) - denominator) for t in ("kino", "farbe", "regal")]
+        score[label] = prior[label] + sum(terms)
+    assert {r.label: round(r.log_prior, 9) for r in classes.collect()} == {k: round(v, 9) for k, v in prior.items()}
+    found = nb.predict(classes, likelihoods, examples.where("id = 5").select("id", "bucket", "weight")).collect()
+    best = max(score, key=score.get)
+    assert [(p.prediction, round(p.score, 6)) for p in found] == [(best, round(score[best], 6))]
 
 
 def _brute_force(classes, likelihoods, targets, lam):
