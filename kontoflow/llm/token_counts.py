@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 CHUNK_CHARS = 30_000
 OVERLAP_CHARS = 500
-#: Known pieces kept per worker process; a full cache starts anew.
-CACHE_PIECES = 400_000
+#: Pieces a worker process learns before it forgets those it no longer meets.
+CACHE_PIECES = 500_000
 
 
 def _starts(encoding) -> dict[int, int]:
@@ -75,29 +75,32 @@ def count_long(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int = OV
     return total + len(left.ids) - skip
 
 
-class WordCounts(dict):
+class WordCounts:
     """Token counts of words with the white space before them, filled as words appear.
 
     A byte-level tokenizer always ends a pre-token before a space or line feed
     that follows a visible character, so a text's count is the sum over the
-    pieces between such places.
+    pieces between such places. When the known pieces grow too many, those not
+    met since the last time are forgotten, so common words are encoded once.
     """
 
-    pieces = re.compile(r"(?<=\S)(?=[ \n])")
+    pieces = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 
-    def __init__(self, tokenizer) -> None:
-        super().__init__()
+    def __init__(self, tokenizer, size: int = CACHE_PIECES) -> None:
         self.tokenizer = tokenizer
+        self.size = size
+        self.recent: dict[str, int] = {}
+        self.older: dict[str, int] = {}
 
     def __call__(self, text: str) -> int:
-        parts = self.pieces.split(text)
-        new = [p for p in set(parts) if p not in self]
-        if len(self) + len(new) > CACHE_PIECES:
-            self.clear()
-            new = list(set(parts))
-        for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[p] = len(e)
-        return sum(map(self.__getitem__, parts))
+        parts = self.pieces.findall(text)
+        if len(self.recent) > self.size:
+            self.recent, self.older = {}, self.recent
+        missing = set(parts).difference(self.recent)
+        new = list(missing.difference(self.older))
+        self.recent.update((p, self.older[p]) for p in missing.difference(new))
+        self.recent.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        return sum(map(self.recent.__getitem__, parts))
 
 
 def text_counter(tokenizer) -> Callable[[str], int]:

@@ -17,7 +17,7 @@ from kontoflow.llm.sequence_packing import best_fit, pack_sequences
 from kontoflow.llm.site_quality import score_quality
 from kontoflow.llm.source_mixing import mix_sources, mixing_plan
 from kontoflow.llm.tables import word_count
-from kontoflow.llm.token_counts import count_long, count_tokens, load_tokenizer
+from kontoflow.llm.token_counts import WordCounts, count_long, count_tokens, load_tokenizer
 
 SCHEMA = "doc_id long, text string, source string, kept string, n_words string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -136,3 +136,12 @@ def test_token_counts_equal_the_library(docs, rows):
 @pytest.mark.parametrize("operator", [near_duplicates, dedup_lines, clean_lines, mixing_plan, mix_sources])
 def test_empty_tables_stay_empty(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_word_counts_stay_right_when_words_are_forgotten():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = load_tokenizer(f.read())
+    count = WordCounts(tokenizer, size=3)
+    texts = ["", "  ", "a\t b", "a \t", "one two three four", "one five six seven", "two\r\n\n eight one", "\tone\x85 two "]
+    for text in texts + texts[::-1]:
+        assert count(text) == len(tokenizer.encode(text, add_special_tokens=False)), text
