@@ -89,6 +89,18 @@ def normalized_word(text: Column) -> Column:
     return F.upper(word)
 
 
+def merchant_word(text: Column) -> Column:
+    """First word of a text, lower-cased, with umlauts and sharp s written out.
+
+    'MÖBELHOF', ' möbelhof' and 'Moebelhof' are all 'moebelhof'; an umlaut may
+    also be its vowel followed by a combining diaeresis.
+    """
+    word = F.lower(F.regexp_extract(text, r"^\p{IsWhite_Space}*(\P{IsWhite_Space}*)", 1))
+    for letter, combined in (("a", "ä"), ("o", "ö"), ("u", "ü")):
+        word = F.regexp_replace(word, f"{combined}|{letter}\u0308", f"{letter}e")
+    return F.replace(word, F.lit("ß"), F.lit("ss"))
+
+
 _GERMAN_PREFIX = r"^-?[0-9.]*(,[0-9]*)?"
 
 

@@ -76,6 +76,12 @@ def fit_and_score(
     return FittedRun(classes, likelihoods, predictions, split)
 
 
+def save_model(idf: DataFrame, classes: DataFrame, likelihoods: DataFrame, target: str) -> None:
+    """Write the tables that score later texts into the new folder ``target``."""
+    for name, table in (("idf", idf), ("classes", classes), ("likelihoods", likelihoods)):
+        table.write.parquet(f"{target}/{name}")
+
+
 def accuracy_row(run: FittedRun) -> DataFrame:
     """``(n_examples, n_train, n_test, n_correct, accuracy)`` of one run.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kontoflow.functions.ledger_fields import month_start, normalized_word
+from kontoflow.functions.ledger_fields import first_word, merchant_word, month_start, normalized_word
 from kontoflow.operators.bookings import parse_lines
 from kontoflow.operators.ranking import add_position, top_k_per_group
 
@@ -296,3 +296,89 @@ def delivered_once(bookings: DataFrame) -> DataFrame:
         F.col("_k").alias("occurrence"),
         "n_copies",
     )
+
+
+def missing_exports(lines: DataFrame) -> DataFrame:
+    """Gaps of months, between an account's first and last export file, that no file covers.
+
+    Files are reduced to one row per account and month before the window, so
+    an account's partition is bounded by the calendar.
+    """
+    year_month = F.regexp_extract("export_name", r"_([0-9]{4}(0[1-9]|1[0-2]))\.csv\z", 1)
+    covered = lines.select(
+        "account_id", F.try_to_date(F.concat(F.nullif(year_month, F.lit("")), F.lit("01")), "yyyyMMdd").alias("month")
+    ).where(F.col("month").isNotNull()).distinct()
+    following = F.lead("month").over(Window.partitionBy("account_id").orderBy("month"))
+    n_months = (F.months_between("_next", "month") - 1).cast("int")
+    return covered.withColumn("_next", following).where(n_months > 0).select(
+        "account_id",
+        F.add_months("month", 1).alias("first_missing"),
+        F.add_months("_next", -1).alias("last_missing"),
+        n_months.alias("n_months"),
+    )
+
+
+def _month_number(month: F.Column) -> F.Column:
+    return F.year(month) * 12 + F.month(month)
+
+
+def recurring_payments(bookings: DataFrame, min_months: int = 3) -> DataFrame:
+    """Runs of at least ``min_months`` months in which an account paid a merchant the same amount."""
+    payment = ("account_id", "merchant", "cents")
+    monthly = bookings.where(F.col("cents") < 0).groupBy(
+        "account_id", normalized_word(F.col("text")).alias("merchant"), "cents", month_start(F.col("booked")).alias("month")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    # Months of one unbroken run differ from their row number by the same amount.
+    run = _month_number(F.col("month")) - F.row_number().over(Window.partitionBy(*payment).orderBy("month"))
+    series = monthly.withColumn("_run", run).groupBy(*payment, "_run").agg(
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count(F.lit(1)).cast("int").alias("n_months"),
+        F.sum("n").cast("long").alias("n_bookings"),
+    )
+    return series.where(F.col("n_months") >= min_months).drop("_run")
+
+
+def category_month_budget(bookings: DataFrame) -> DataFrame:
+    """Monthly outflow per account and category against its median of the twelve months before.
+
+    Months without outflow are no part of the median. A month is unusual when
+    it exceeds twice the median, and NULL when there is nothing to compare with.
+    """
+    monthly = bookings.where(F.col("cents") < 0).groupBy(
+        "account_id", normalized_word(F.col("text")).alias("category"), month_start(F.col("booked")).alias("month")
+    ).agg((-F.sum("cents")).cast("long").alias("outflow_cents"))
+    year_before = (
+        Window.partitionBy("account_id", "category").orderBy(_month_number(F.col("month"))).rangeBetween(-12, -1)
+    )
+    known = monthly.withColumn("_h", F.sort_array(F.collect_list("outflow_cents").over(year_before)))
+    n = F.size("_h")
+    middle = (F.get("_h", F.floor((n - 1) / 2).cast("int")) + F.get("_h", F.floor(n / 2).cast("int"))) / 2
+    return known.withColumn("median_cents", F.when(n > 0, middle)).select(
+        "account_id",
+        "category",
+        "month",
+        "outflow_cents",
+        n.alias("n_history"),
+        "median_cents",
+        (F.col("outflow_cents") > 2 * F.col("median_cents")).alias("unusual"),
+    )
+
+
+def merchant_aliases(bookings: DataFrame) -> DataFrame:
+    """Categories that spell one merchant differently, with totals and the most used spelling.
+
+    The windows see one row per spelling, never the bookings themselves.
+    """
+    spellings = bookings.groupBy(
+        merchant_word(F.col("text")).alias("merchant"), first_word(F.col("text")).alias("category")
+    ).agg(F.count(F.lit(1)).alias("n_bookings"), F.sum("cents").cast("long").alias("total_cents"))
+    merchant = Window.partitionBy("merchant")
+    by_use = merchant.orderBy(F.col("n_bookings").desc(), F.col("category").asc())
+    return spellings.select(
+        "*",
+        F.sum("n_bookings").over(merchant).alias("merchant_bookings"),
+        F.sum("total_cents").over(merchant).alias("merchant_total_cents"),
+        F.first("category").over(by_use).alias("suggested"),
+        F.count(F.lit(1)).over(merchant).alias("_spellings"),
+    ).where(F.col("_spellings") > 1).drop("_spellings")

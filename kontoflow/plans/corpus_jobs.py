@@ -18,7 +18,8 @@ from kontoflow.operators import corpus as cp
 from kontoflow.operators import features as fx
 from kontoflow.operators import naive_bayes as nb
 from kontoflow.operators.labels import directory_codes
-from kontoflow.session import read_table, stored
+from kontoflow.session import fresh_folder, read_table, stored
+from kontoflow.sources.corpus_tree import scan_corpus
 
 #: The corpus root that the file URIs of the corpus tables start with.
 CORPUS_ROOT = "file:/srv/corpus"
@@ -165,6 +166,25 @@ def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
     return stored(result, "document-accuracy")
 
 
+def classify_documents_from_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out accuracy of the document classifier trained on a tree of ``<root>/<class>/<file>``.
+
+    A document's id is its path below the root. The model and the accuracy are
+    stored in the work folder.
+    """
+    docs = scan_corpus(spark, root).select(
+        F.concat_ws("/", "class", "name").alias("path"), F.col("text").alias("content"), "class"
+    )
+    examples, idf = _examples_of(docs, "class")
+    run = clf.fit_and_score(examples, DOCUMENT_WIDTH, 1.0, SPLIT_SEED, TRAIN_SHARE)
+    clf.save_model(idf, run.classes, run.likelihoods, fresh_folder(spark, "document-model"))
+    n_classes = run.classes.select(F.count(F.lit(1))).scalar()
+    result = clf.accuracy_row(run).select(
+        F.col("n_examples").alias("n_docs"), n_classes.alias("n_classes"), "n_train", "n_test", "accuracy"
+    )
+    return stored(result, "document-accuracy")
+
+
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Test documents per true and predicted class."""
     _, run = _document_run(spark, folder)

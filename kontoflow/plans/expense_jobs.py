@@ -22,7 +22,7 @@ from kontoflow.operators import features as fx
 from kontoflow.operators import naive_bayes as nb
 from kontoflow.operators.labels import clean_labels, same_booking_groups
 from kontoflow.session import fresh_folder, read_table, stored
-from kontoflow.sources.delimited import round_trip
+from kontoflow.sources.delimited import read_delimited, round_trip
 
 #: Hash width of the expense classifier's features.
 EXPENSE_WIDTH = 100_000
@@ -183,6 +183,22 @@ def classify_expenses(spark: SparkSession, folder: str) -> DataFrame:
     return stored(clf.accuracy_row(run), "expense-accuracy")
 
 
+def classify_expenses_from_csv(spark: SparkSession, exports: str) -> DataFrame:
+    """Hold-out accuracy of the expense classifier trained on a folder of annotated ';' files.
+
+    The first column is the class, whatever its name; ``booking_id``, ``text``
+    and ``amount`` are found by their headers. The model and the accuracy are
+    stored in the work folder; ``score_texts`` applies the model to later files.
+    """
+    df = read_delimited(spark, exports)
+    df = df.withColumnRenamed(df.columns[0], "label")
+    rows, idf = _expense_rows(df, EXPENSE_WIDTH)
+    examples = clf.examples_long(rows, "booking_id", F.col("label"), _is_labelled() & F.col("is_expense"))
+    run = clf.fit_and_score(examples, EXPENSE_WIDTH, 1.0, SPLIT_SEED, TRAIN_SHARE)
+    clf.save_model(idf, run.classes, run.likelihoods, fresh_folder(spark, "expense-model"))
+    return stored(clf.accuracy_row(run).drop("n_correct"), "expense-accuracy")
+
+
 def train_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """The expense model fitted on the training split, as rows per class and bucket."""
     examples = _expense_examples(_annotated(spark, folder), EXPENSE_WIDTH)

@@ -36,6 +36,39 @@ def ledger_report(spark: SparkSession, folder: str) -> DataFrame:
     return stored(rep.ledger_report(_bookings(spark, folder, "month", "category", "cents")), "ledger-report")
 
 
+def ledger_report_from_files(spark: SparkSession, exports: str) -> DataFrame:
+    """The report of ``ledger_report`` from a folder of export text files, as a bank delivers them.
+
+    Every line of every file counts. The report and the lines that are no
+    bookings, with file name and reason, are stored in the work folder.
+    """
+    lines = spark.read.text(exports).select(F.col("_metadata.file_name").alias("export_name"), F.col("value").alias("line"))
+    parsed = bk.parse_lines(lines)
+    stored(parsed.where(~F.col("is_booking")).select("export_name", "line", "reason"), "quarantine")
+    return stored(rep.ledger_report(parsed.where("is_booking").select("month", "category", "cents")), "ledger-report")
+
+
+def missing_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Months for which an account's export file never arrived, one row per gap."""
+    return rep.missing_exports(_lines(spark, folder))
+
+
+def recurring_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Standing payments: one amount to one merchant in three or more months running."""
+    return rep.recurring_payments(rep.delivered_once(_delivered_bookings(spark, folder)))
+
+
+def account_category_month_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly outflow per account and category, flagged when far above its usual level."""
+    return rep.category_month_budget(rep.delivered_once(_delivered_bookings(spark, folder)))
+
+
+def merchant_alias_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Report categories of current and legacy exports that are one merchant spelled differently."""
+    legacy = bk.valid_bookings(read_table(spark, folder, "legacy_ledger_lines"), ("text", "cents"))
+    return rep.merchant_aliases(_bookings(spark, folder, "text", "cents").unionByName(legacy))
+
+
 def ledger_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Signed net cents and booking count per booking month."""
     return rep.monthly_totals(_bookings(spark, folder, "month", "cents"))

@@ -886,3 +886,84 @@ SELECT category, CAST(sum(cents) AS BIGINT) AS total_cents, count(*) AS n_bookin
 """
 
 ORACLE_SQL["normalized_category_totals"] = NORMALIZED_CATEGORY_TOTALS_SQL
+
+# Expense bookings counted once however many files carried them, with the normalised first word.
+_EXPENSES_ONCE = f"""
+WITH e AS (
+  SELECT account_id, cents, CAST(date_trunc('month', booked) AS DATE) AS month,
+         upper(replace(regexp_extract(regexp_replace(text, '^{_WHITE_SPACE_CLASS}+', ''),
+                                      '^{_NOT_WHITE_SPACE_CLASS}*'), 'ß', 'SS')) AS word
+  FROM ({DEDUPE_OVERLAPPING_EXPORTS_SQL}) WHERE cents < 0
+)
+"""
+
+RECURRING_PAYMENTS_SQL = _EXPENSES_ONCE + """
+, m AS (SELECT account_id, word, cents, month, count(*) AS n FROM e GROUP BY ALL),
+starts AS (
+  SELECT * FROM m WHERE NOT EXISTS (
+    SELECT 1 FROM m p WHERE p.account_id = m.account_id AND p.word = m.word AND p.cents = m.cents
+                        AND p.month = m.month - INTERVAL 1 MONTH)
+),
+runs AS (
+  SELECT m.*, (SELECT max(s.month) FROM starts s WHERE s.account_id = m.account_id AND s.word = m.word
+                                                   AND s.cents = m.cents AND s.month <= m.month) AS first_month
+  FROM m
+)
+SELECT account_id, word AS merchant, cents, first_month, max(month) AS last_month,
+       CAST(count(*) AS INT) AS n_months, CAST(sum(n) AS BIGINT) AS n_bookings
+FROM runs GROUP BY account_id, word, cents, first_month HAVING count(*) >= 3
+"""
+
+ACCOUNT_CATEGORY_MONTH_BUDGET_SQL = _EXPENSES_ONCE + """
+, m AS (SELECT account_id, word AS category, month, CAST(-sum(cents) AS BIGINT) AS outflow_cents FROM e GROUP BY ALL)
+SELECT m.account_id, m.category, m.month, m.outflow_cents, CAST(count(h.month) AS INT) AS n_history,
+       median(h.outflow_cents) AS median_cents, m.outflow_cents > 2 * median(h.outflow_cents) AS unusual
+FROM m LEFT JOIN m h ON h.account_id = m.account_id AND h.category = m.category
+  AND h.month < m.month AND h.month >= m.month - INTERVAL 12 MONTH
+GROUP BY m.account_id, m.category, m.month, m.outflow_cents
+"""
+
+MISSING_EXPORTS_SQL = r"""
+WITH c AS (
+  SELECT DISTINCT account_id, strptime(regexp_extract(export_name, '_([0-9]{6})\.csv$', 1), '%Y%m') AS month
+  FROM ledger_lines WHERE regexp_matches(export_name, '_[0-9]{4}(0[1-9]|1[0-2])\.csv$')
+),
+span AS (SELECT account_id, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM c GROUP BY account_id),
+gone AS (SELECT * FROM span ANTI JOIN c USING (account_id, month)),
+gaps AS (SELECT *, (SELECT max(c.month) FROM c WHERE c.account_id = gone.account_id AND c.month < gone.month) AS prior FROM gone)
+SELECT account_id, CAST(min(month) AS DATE) AS first_missing, CAST(max(month) AS DATE) AS last_missing,
+       CAST(count(*) AS INT) AS n_months
+FROM gaps GROUP BY account_id, prior
+"""
+
+MERCHANT_ALIAS_CLUSTERS_SQL = (
+    "WITH both_tables AS (SELECT * FROM ("
+    + _LEDGER_CTE + "SELECT DISTINCT line_id, text, category, cents FROM b) UNION ALL SELECT * FROM ("
+    + _LEDGER_CTE.replace("FROM ledger_lines", "FROM legacy_ledger_lines")
+    + f"""SELECT DISTINCT line_id, text, category, cents FROM b)),
+w AS (
+  SELECT category, cents, lower(regexp_extract(regexp_replace(text, '^{_WHITE_SPACE_CLASS}+', ''), '^{_NOT_WHITE_SPACE_CLASS}*')) AS w
+  FROM both_tables
+),
+s AS (
+  SELECT replace(replace(replace(replace(replace(replace(replace(w, 'a' || chr(776), 'ae'), 'o' || chr(776), 'oe'),
+         'u' || chr(776), 'ue'), 'ä', 'ae'), 'ö', 'oe'), 'ü', 'ue'), 'ß', 'ss') AS merchant,
+         category, count(*) AS n_bookings, CAST(sum(cents) AS BIGINT) AS total_cents
+  FROM w GROUP BY ALL
+),
+per AS (
+  SELECT merchant, CAST(sum(n_bookings) AS BIGINT) AS merchant_bookings, CAST(sum(total_cents) AS BIGINT) AS merchant_total_cents,
+         list(category ORDER BY n_bookings DESC, category COLLATE "C")[1] AS suggested
+  FROM s GROUP BY merchant HAVING count(*) > 1
+)
+SELECT merchant, category, n_bookings, total_cents, merchant_bookings, merchant_total_cents, suggested
+FROM s JOIN per USING (merchant)
+"""
+)
+
+ORACLE_SQL.update({
+    "recurring_payments": RECURRING_PAYMENTS_SQL,
+    "account_category_month_budget": ACCOUNT_CATEGORY_MONTH_BUDGET_SQL,
+    "missing_exports": MISSING_EXPORTS_SQL,
+    "merchant_alias_clusters": MERCHANT_ALIAS_CLUSTERS_SQL,
+})
