@@ -30,13 +30,16 @@ OVERLAP_CHARS = 500
 CACHE_PIECES = 500_000
 
 
-def _starts(encoding) -> dict[int, int]:
-    """Character position of each pre-token start, with the index of its first token."""
+def _starts(encoding, offset: int) -> dict[int, int]:
+    """Position in the text of each pre-token start, with the index of its first token.
+
+    ``offset`` is where the encoded chunk begins in the text.
+    """
     starts: dict[int, int] = {}
     last = object()
     for k, (word, (begin, _)) in enumerate(zip(encoding.word_ids, encoding.offsets)):
         if word is None or word != last:
-            starts.setdefault(begin, k)
+            starts.setdefault(begin + offset, k)
         last = word
     return starts
 
@@ -47,14 +50,14 @@ def count_long(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int = OV
     special = max((len(t.content) for t in tokenizer.get_added_tokens_decoder().values()), default=0)
     total, start, end = 0, 0, min(len(text), chunk)
     left = encode(start, end)
+    ours = _starts(left, start)
     skip = 0
     while end < len(text):
         width = overlap
         while True:
             begin, stop = max(start, end - width), min(len(text), end + chunk)
             right = encode(begin, stop)
-            ours = {p + start: k for p, k in _starts(left).items()}
-            theirs = {p + begin: k for p, k in _starts(right).items()}
+            theirs = _starts(right, begin)
             # The last two pieces of the left chunk may change with what follows,
             # and so may whatever a special string cut off by its end turns into.
             safe = [p for p in sorted(ours)[:-2] if p <= end - special]
@@ -62,12 +65,13 @@ def count_long(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int = OV
             if common:
                 cut = common[-1]
                 total += ours[cut] - skip
-                start, end, left, skip = begin, stop, right, theirs[cut]
+                start, end, left, ours, skip = begin, stop, right, theirs, theirs[cut]
                 break
             if begin == start:
                 # Nothing to align on: read the left chunk again, longer.
                 end = min(len(text), end + chunk)
                 left = encode(start, end)
+                ours = _starts(left, start)
                 if end == len(text):
                     break
                 continue
