@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from kontoflow.llm.embedding_links import embedding_links
 from kontoflow.llm.line_dedup import dedup_lines
 from kontoflow.llm.line_quality import clean_lines
-from kontoflow.llm.near_duplicates import near_duplicates
+from kontoflow.llm.near_duplicates import near_duplicate_rows, near_duplicates, row_identity
 from kontoflow.llm.sequence_packing import pack_sequences
 from kontoflow.llm.site_quality import score_quality
 from kontoflow.llm.source_mixing import mixing_plan
-from kontoflow.llm.tables import ascii_lower, word_count
+from kontoflow.llm.tables import word_count
 from kontoflow.llm.token_counts import count_tokens
 from kontoflow.llm.web_archive import read_records, write_archive
 from kontoflow.session import read_table
@@ -77,10 +77,12 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer_file: str
 
 
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents packed into sequences of 2,048 words; equal texts never share one."""
-    text = F.col("text")
-    same = F.when(word_count(text) > 0, F.xxhash64(ascii_lower(text)))
-    return pack_sequences(read_table(spark, folder, "documents"), word_count(text), cluster=same, capacity=2048)
+    """Documents packed into sequences of 2,048 words; those that share 80% of their five-word shingles never share one."""
+    docs = read_table(spark, folder, "documents")
+    groups = near_duplicate_rows(docs, shingle_words=5, min_percent=80).where("n_shingles > 0")
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_identity().alias("row"))
+    grouped = sized.join(groups.select("row", "component"), "row", "left")
+    return pack_sequences(grouped, F.col("size"), cluster=F.col("component"), capacity=2048)
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -293,3 +293,21 @@ def near_duplicates(
             F.col("_doc").eqNullSafe(F.coalesce("smallest", "_doc")).alias("kept"),
         )
     )
+
+
+def row_identity(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """What tells rows apart where ids repeat; equal rows share it, and it sorts by id with null last."""
+    return F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("content"))
+
+
+def near_duplicate_rows(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5, min_percent: int = 80
+) -> DataFrame:
+    """``near_duplicates`` by row instead of by id, one row per distinct ``row_identity``.
+
+    Columns: ``row``, ``n_shingles``, ``component`` (the smallest ``row`` of
+    its group) and ``kept``, which is true for one ``row`` of each group.
+    """
+    named = docs.select(row_identity(doc_id, text).alias("row"), F.col(text).alias("text"))
+    found = near_duplicates(named, "row", "text", shingle_words, min_percent)
+    return found.withColumnRenamed("component_id", "component").distinct()

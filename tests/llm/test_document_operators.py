@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from kontoflow.llm.corpus_jobs import document_sequences
 from kontoflow.llm.line_dedup import dedup_lines
 from kontoflow.llm.line_quality import clean_lines
 from kontoflow.llm.near_duplicates import near_duplicates
@@ -105,6 +106,20 @@ def test_packing_is_whole_and_free_of_conflicts(docs, rows):
     assert inside.assign(source=inside["doc_id"].map(source_of)).groupby(["sequence", "source"]).size().max() <= 2
 
 
+def test_edited_copies_never_share_a_sequence(spark, tmp_path):
+    # Made-up texts: copies with one word added at the end, and two unrelated texts under one id.
+    rng = random.Random(9)
+    first, second = _prose(rng, 100), _prose(rng, 100)
+    rows = [(i, f"{first} extra{i}", f"s{i}") for i in range(8)] + [(20, first, "x"), (20, second, "y"), (None, second + " more", "z")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    packed = document_sequences(spark, str(tmp_path)).collect()
+    assert len(packed) == len(rows)
+    of_first = [r["sequence"] for r in packed if r["doc_id"] is not None and r["doc_id"] < 20]
+    assert len(set(of_first)) == 8
+    # Nine copies of the first text need nine sequences; the second text and its copy fit into two of them.
+    assert len({r["sequence"] for r in packed}) == 9
+
+
 def test_best_fit_takes_the_tightest_sequence_without_conflict():
     # Rooms left after three items: 4, 3, 2. The fourth fits the tightest; the fifth must pass its own cluster.
     assert best_fit([6, 7, 8, 2, 3], [0, 1, 2, 3, 4], [-1, 0, -1, -1, 0], 10, 1) == [0, 1, 2, 2, 0]
