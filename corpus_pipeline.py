@@ -14,7 +14,7 @@ from kontoflow.llm.line_quality import clean_lines
 from kontoflow.llm.near_duplicates import near_duplicates
 from kontoflow.llm.sequence_packing import pack_sequences
 from kontoflow.llm.source_mixing import mix_sources
-from kontoflow.llm.tables import word_count
+from kontoflow.llm.token_counts import count_tokens, default_tokenizer
 from kontoflow.session import read_table, stored
 
 
@@ -46,8 +46,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document in sequences of 2,048 words; copies of a document never share one."""
-    return pack_sequences(docs, word_count(F.col("text")), cluster=F.col("doc_id"), capacity=2048)
+    """Place every document in sequences of 2,048 tokens; copies of a document never share one."""
+    return pack_sequences(count_tokens(docs, default_tokenizer()), F.col("n_tokens"), cluster=F.col("doc_id"), capacity=2048)
 
 
 STAGES = [

@@ -14,8 +14,7 @@ from kontoflow.llm.near_duplicates import near_duplicate_rows, near_duplicates,
 from kontoflow.llm.sequence_packing import pack_sequences
 from kontoflow.llm.site_quality import score_quality
 from kontoflow.llm.source_mixing import mixing_plan
-from kontoflow.llm.tables import word_count
-from kontoflow.llm.token_counts import count_tokens
+from kontoflow.llm.token_counts import count_tokens, default_tokenizer
 from kontoflow.llm.web_archive import read_records, write_archive
 from kontoflow.session import read_table
 
@@ -76,13 +75,17 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer_file: str
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
-def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents packed into sequences of 2,048 words; those that share 80% of their five-word shingles never share one."""
+def document_sequences(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Documents packed into sequences of 2,048 tokens; near copies never share one.
+
+    Near copies share 80% of their five-word shingles; texts without words
+    are copies only if equal. Tokens are those of ``document_token_counts``.
+    """
     docs = read_table(spark, folder, "documents")
-    groups = near_duplicate_rows(docs, shingle_words=5, min_percent=80).where("n_shingles > 0")
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_identity().alias("row"))
-    grouped = sized.join(groups.select("row", "component"), "row", "left")
-    return pack_sequences(grouped, F.col("size"), cluster=F.col("component"), capacity=2048)
+    groups = near_duplicate_rows(docs, shingle_words=5, min_percent=80).select("row", "component")
+    counted = count_tokens(docs, tokenizer_file or default_tokenizer())
+    grouped = counted.select("doc_id", "source", "n_tokens", row_identity().alias("row")).join(groups, "row", "left")
+    return pack_sequences(grouped, F.col("n_tokens"), cluster=F.col("component.content"), capacity=2048)
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

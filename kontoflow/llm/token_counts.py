@@ -140,6 +140,11 @@ def load_counter(definition: str) -> Callable[[str], int]:
     return text_counter(load_tokenizer(definition))
 
 
+def default_tokenizer() -> str:
+    """Path of the 50k byte-level BPE in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def token_counter(docs: DataFrame, tokenizer_file: str) -> Callable:
     """A column function that counts tokens with the tokenizer of a local JSON file.
 

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kontoflow.llm.corpus_jobs import document_sequences
 from kontoflow.llm.line_dedup import dedup_lines
 from kontoflow.llm.line_quality import clean_lines
@@ -120,6 +121,16 @@ def test_edited_copies_never_share_a_sequence(spark, tmp_path):
     assert len({r["sequence"] for r in packed}) == 9
 
 
+def test_sequences_are_limited_by_tokens(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    want = {r[0]: r[1] for r in count_tokens(docs, path).groupBy("doc_id").agg(F.sum("n_tokens")).collect()}
+    for packed in (document_sequences(spark, str(tmp_path)), corpus_pipeline.pack(spark, docs, str(tmp_path))):
+        found = packed.toPandas()
+        assert found.groupby("doc_id")["length"].sum().to_dict() == want
+        assert found.groupby("sequence")["length"].sum().max() <= 2048
+
+
 def test_best_fit_takes_the_tightest_sequence_without_conflict():
     # Rooms left after three items: 4, 3, 2. The fourth fits the tightest; the fifth must pass its own cluster.
     assert best_fit([6, 7, 8, 2, 3], [0, 1, 2, 3, 4], [-1, 0, -1, -1, 0], 10, 1) == [0, 1, 2, 2, 0]
