@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kontoflow.llm.line_dedup import dedup_lines
 from kontoflow.llm.line_quality import clean_lines
-from kontoflow.llm.near_duplicates import near_duplicates
+from kontoflow.llm.near_duplicates import near_duplicate_rows, row_identity
 from kontoflow.llm.sequence_packing import pack_sequences
 from kontoflow.llm.source_mixing import mix_sources
 from kontoflow.llm.token_counts import count_tokens, default_tokenizer
@@ -36,8 +36,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles."""
-    gone = near_duplicates(docs, shingle_words=5, min_percent=80).where(~F.col("kept"))
-    return docs.join(gone.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    groups = near_duplicate_rows(docs, shingle_words=5, min_percent=80)
+    surplus = stored(groups.where("not kept or rows > 1").select("row", "kept"), "surplus-rows")
+    rows = docs.withColumn("row", row_identity())
+    single = rows.join(surplus, "row", "left_anti")
+    repeated = rows.join(surplus.where("kept"), "row", "left_semi").dropDuplicates(["row"])
+    return single.union(repeated).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

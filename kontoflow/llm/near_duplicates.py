@@ -306,8 +306,10 @@ def near_duplicate_rows(
     """``near_duplicates`` by row instead of by id, one row per distinct ``row_identity``.
 
     Columns: ``row``, ``n_shingles``, ``component`` (the smallest ``row`` of
-    its group) and ``kept``, which is true for one ``row`` of each group.
+    its group), ``kept``, which is true for one ``row`` of each group, and
+    ``rows``, how often the row occurs.
     """
     named = docs.select(row_identity(doc_id, text).alias("row"), F.col(text).alias("text"))
     found = near_duplicates(named, "row", "text", shingle_words, min_percent)
-    return found.withColumnRenamed("component_id", "component").distinct()
+    named = found.withColumnRenamed("component_id", "component")
+    return named.groupBy("row", "n_shingles", "component", "kept").agg(F.count(F.lit(1)).alias("rows"))

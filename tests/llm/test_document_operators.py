@@ -64,6 +64,15 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert found == Counter((i, len(sets[i]), component[i], component[i] == i) for i, *_ in rows)
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat(spark):
+    # Made-up texts: an equal row twice, and an id whose second text is a copy of another document.
+    rng = random.Random(4)
+    a, b, c = (_prose(rng, 60) for _ in range(3))
+    rows = [(1, a), (1, a), (2, b), (3, b + " more"), (3, c), (None, c + " more"), (4, None), (4, None), (5, "")]
+    found = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, found.collect())) == Counter([(1, a), (2, b), (3, c), (4, None), (5, "")])
+
+
 def test_shared_lines_stay_in_the_last_document(docs, rows):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").lower()
     holders = defaultdict(set)
