@@ -11,6 +11,7 @@ from kontoflow.llm.embedding_links import embedding_links
 from kontoflow.llm.line_dedup import dedup_lines
 from kontoflow.llm.line_quality import clean_lines
 from kontoflow.llm.near_duplicates import near_duplicate_rows, near_duplicates, row_identity
+from kontoflow.llm.phrases import mine_phrases
 from kontoflow.llm.sequence_packing import pack_sequences
 from kontoflow.llm.site_quality import score_quality
 from kontoflow.llm.source_mixing import mixing_plan
@@ -93,3 +94,8 @@ def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_lines(read_table(spark, folder, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language, out of those found at least 100 times."""
+    return mine_phrases(read_table(spark, folder, "documents"), min_count=100, top=2000)
