@@ -15,6 +15,7 @@ from kontoflow.llm.phrases import mine_phrases
 from kontoflow.llm.sequence_packing import pack_sequences
 from kontoflow.llm.site_quality import score_quality
 from kontoflow.llm.source_mixing import mixing_plan
+from kontoflow.llm.token_alignment import align_tokens, score_links
 from kontoflow.llm.token_counts import count_tokens, default_tokenizer
 from kontoflow.llm.web_archive import read_records, write_archive
 from kontoflow.session import read_table
@@ -99,3 +100,15 @@ def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 most telling phrases of each language, out of those found at least 100 times."""
     return mine_phrases(read_table(spark, folder, "documents"), min_count=100, top=2000)
+
+
+def document_token_alignment(
+    spark: SparkSession, folder: str, tokenizer_file: str | None = None, piece_file: str | None = None
+) -> DataFrame:
+    """How the tokens of the 50k byte-level BPE and the 32k sentence-piece BPE correspond in every document."""
+    piece_file = piece_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = align_tokens(read_table(spark, folder, "documents"), tokenizer_file or default_tokenizer(), piece_file)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    # The groups are hashed before rows are shuffled, since they are as long as the texts.
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
