@@ -31,9 +31,7 @@ def featurized_rows(
     Returns ``(rows, idf)``: ``rows`` holds ``id``, ``keep``, ``bucket``,
     ``tf`` and ``weight``, with one NULL-bucket row for a row without tokens.
     """
-    tf = fx.term_frequencies(df, text_col, num_features, [id_col, *keep], keep_empty=True)
-    idf = stored(fx.fit_idf(tf, df), "idf")
-    return fx.apply_idf(tf, idf), idf
+    return fx.fit_and_apply_idf(df, text_col, num_features, [id_col, *keep], keep_empty=True)
 
 
 def examples_long(rows: DataFrame, id_col: str, label: Column, is_example: Column) -> DataFrame:

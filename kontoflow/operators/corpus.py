@@ -102,6 +102,22 @@ def cross_posted(labelled: DataFrame) -> DataFrame:
     return grouped.where(F.col("n_files") > 1).select("first_path", "n_files", "classes", "n_bytes")
 
 
+def shingle_sets(df: DataFrame, words: int) -> DataFrame:
+    """One row per different content: ``id``, its least path, and ``elements``, its runs of ``words`` tokens, hashed.
+
+    Empty tokens are dropped first, so case and the amount of white space do
+    not matter. Contents with fewer tokens are left out.
+    """
+    found = F.filter(tokens(F.col("content")), lambda t: t != "")
+    named = df.select("path", F.sha2("content", 256).alias("_h"), F.octet_length("content").alias("_n"), found.alias("_t"))
+    runs = F.transform(
+        F.sequence(F.lit(0), F.size("_t") - words), lambda i: F.xxhash64(*[F.get("_t", i + k) for k in range(words)])
+    )
+    sets = named.where(F.size("_t") >= words).select("path", "_h", "_n", F.array_distinct(runs).alias("elements"))
+    same = sets.groupBy("_h", "_n").agg(F.min_by("elements", "path").alias("elements"), F.min("path").alias("id"))
+    return same.select("id", "elements")
+
+
 _ONLY_SPACE = "^" + TOKEN_SEPARATOR + r"+\z"
 
 

@@ -30,6 +30,25 @@ def tokenized(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def term_lists(
+    df: DataFrame, text_col: str, num_features: int, keep: list[str] | tuple[str, ...] = ()
+) -> DataFrame:
+    """``keep`` columns and ``terms``, the (bucket, tf) list of each row's tokens in order of bucket."""
+    staged = df.select(*keep, sorted_buckets(tokens(F.col(text_col)), num_features).alias("_b"))
+    staged = staged.withColumn("_e", run_ends(F.col("_b")))
+    return staged.withColumn("terms", run_counts(F.col("_b"), F.col("_e"))).drop("_b", "_e")
+
+
+def unfold_terms(lists: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per entry of ``terms``, as ``bucket`` and ``tf``.
+
+    With ``keep_empty`` a row without tokens yields one row whose bucket and
+    tf are NULL; otherwise it yields none.
+    """
+    inline = F.inline_outer if keep_empty else F.inline
+    return lists.select(*[c for c in lists.columns if c != "terms"], inline("terms"))
+
+
 def term_frequencies(
     df: DataFrame,
     text_col: str,
@@ -37,20 +56,8 @@ def term_frequencies(
     keep: list[str] | tuple[str, ...] = (),
     keep_empty: bool = False,
 ) -> DataFrame:
-    """``keep`` columns plus ``bucket`` and ``tf`` for every bucket a row's tokens hit.
-
-    With ``keep_empty`` a row without tokens yields one row whose bucket and
-    tf are NULL; otherwise it yields none.
-    """
-    names = [k if isinstance(k, str) else None for k in keep]
-    staged = df.select(*keep, sorted_buckets(tokens(F.col(text_col)), num_features).alias("_b"))
-    staged = staged.withColumn("_e", run_ends(F.col("_b")))
-    counts = run_counts(F.col("_b"), F.col("_e"))
-    inline = F.inline_outer(counts) if keep_empty else F.inline(counts)
-    out = [F.col(n) for n in names if n] + [
-        F.col(c) for c in staged.columns if c not in ("_b", "_e") and c not in names
-    ]
-    return staged.select(*out, inline)
+    """``keep`` columns plus ``bucket`` and ``tf`` for every bucket a row's tokens hit."""
+    return unfold_terms(term_lists(df, text_col, num_features, keep), keep_empty)
 
 
 def document_frequencies(tf: DataFrame) -> DataFrame:
@@ -107,9 +114,22 @@ def featurize(
     keep_empty: bool = False,
 ) -> DataFrame:
     """TF-IDF rows ``(id, *keep, bucket, tf, weight)`` with IDF fitted on all of ``df``."""
-    tf = term_frequencies(df, text_col, num_features, [id_col, *keep], keep_empty)
-    idf = stored(fit_idf(tf, df), "idf")
-    return apply_idf(tf, idf).select(id_col, *keep, "bucket", "tf", "weight")
+    rows, _ = fit_and_apply_idf(df, text_col, num_features, [id_col, *keep], keep_empty)
+    return rows.select(id_col, *keep, "bucket", "tf", "weight")
+
+
+def fit_and_apply_idf(
+    df: DataFrame, text_col: str, num_features: int, keep: list[str] | tuple[str, ...], keep_empty: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """TF-IDF rows of ``df`` with the IDF table fitted on them.
+
+    Both need the term counts, so texts are tokenised once and their term
+    lists stored, one row per text.
+    """
+    lists = stored(term_lists(df, text_col, num_features, keep), "term-lists")
+    tf = unfold_terms(lists, keep_empty)
+    idf = stored(fit_idf(tf, lists), "idf")
+    return apply_idf(tf, idf), idf
 
 
 def term_bucket(term: Column, num_features: int) -> Column:

@@ -51,10 +51,18 @@ def train(examples: DataFrame, num_features: int, smoothing: float = 1.0) -> tup
 
     ``examples`` has columns ``id``, ``label``, ``bucket``, ``weight``.
     """
-    lam = float(smoothing)
-    seen = examples.where(F.col("bucket").isNotNull())
-    pair_weights = seen.groupBy("label", "bucket").agg(F.sum("weight").alias("w_cb"))
+    pair_weights = examples.where(F.col("bucket").isNotNull()).groupBy("label", "bucket").agg(F.sum("weight").alias("w_cb"))
     docs = examples.groupBy("label").agg(F.count_distinct("id").alias("n_docs"))
+    return fit(docs, pair_weights, num_features, smoothing)
+
+
+def fit(docs: DataFrame, pair_weights: DataFrame, num_features: int, smoothing: float = 1.0) -> tuple[DataFrame, DataFrame]:
+    """The model of summed examples; returns ``(classes, likelihoods)``.
+
+    ``docs`` has ``label`` and ``n_docs``, ``pair_weights`` the summed weight
+    ``w_cb`` of each ``label`` and ``bucket``.
+    """
+    lam = float(smoothing)
     class_weight = pair_weights.groupBy("label").agg(F.sum("w_cb").alias("W_c"))
     # The per-class table is as small as the class list; writing it to the
     # shared work folder lets the scalar totals below read it, not recompute it.
@@ -178,6 +186,16 @@ def _best_lines(line: DataFrame, doc_weight: DataFrame, id_col: str, lam: float)
     )
 
 
+def score_labels(
+    classes: DataFrame, likelihoods: DataFrame, targets: DataFrame, smoothing: float = 1.0
+) -> DataFrame:
+    """``(id, own_score)``: the score of each target's own ``label``, none if the model lacks it."""
+    lam = float(smoothing)
+    seen = targets.join(likelihoods, ["label", "bucket"], "left").join(classes.select("label", "log_prior", "log_denom"), "label")
+    term = F.col("weight") * F.coalesce(F.col("theta"), F.lit(math.log(lam)) - F.col("log_denom"))
+    return seen.groupBy("id").agg((F.first("log_prior") + F.coalesce(F.sum(term), F.lit(0.0))).alias("own_score"))
+
+
 def evaluate(predictions: DataFrame, label_col: str = "label") -> DataFrame:
     """``(n_test, n_correct, accuracy)``; accuracy is NULL when there are no rows."""
     correct = F.col("prediction") == F.col(label_col)

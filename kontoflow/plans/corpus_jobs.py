@@ -18,7 +18,8 @@ from kontoflow.operators import corpus as cp
 from kontoflow.operators import features as fx
 from kontoflow.operators import naive_bayes as nb
 from kontoflow.operators.labels import directory_codes
-from kontoflow.session import fresh_folder, read_table, stored
+from kontoflow.operators.set_similarity import similar_sets
+from kontoflow.session import fresh_folder, read_spread, read_table, stored
 from kontoflow.sources.corpus_tree import scan_corpus
 
 #: The corpus root that the file URIs of the corpus tables start with.
@@ -30,7 +31,7 @@ TRAIN_SHARE = 0.6
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "corpus_files")
+    return read_spread(spark, folder, "corpus_files")
 
 
 def _labelled(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,9 +80,7 @@ def fit_idf(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_idf(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF weight of every file and bucket."""
-    files = _files(spark, folder)
-    tf = fx.term_frequencies(files, "content", DOCUMENT_WIDTH, ["path"])
-    return fx.apply_idf(tf, fx.fit_idf(tf, files)).select("path", "bucket", "tf", "weight")
+    return fx.featurize(_files(spark, folder), "path", "content", DOCUMENT_WIDTH)
 
 
 def term_document_frequencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +118,13 @@ def cross_posted_documents(spark: SparkSession, folder: str) -> DataFrame:
     return cp.cross_posted(_labelled(spark, folder))
 
 
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of documents, reposts included, that share 80% or more of their three-word shingles."""
+    files = _files(spark, folder).unionByName(read_table(spark, folder, "corpus_reposts"))
+    pairs = similar_sets(cp.shingle_sets(files, words=3), min_similarity=0.8)
+    return pairs.select(F.col("a").alias("path_a"), F.col("b").alias("path_b"), "similarity")
+
+
 def corpus_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Every corpus file with a problem and the first issue that applies."""
     return cp.file_issues(_files(spark, folder), CORPUS_ROOT)

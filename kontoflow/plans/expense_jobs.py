@@ -20,8 +20,9 @@ from kontoflow.operators import bookings as bk
 from kontoflow.operators import classifier as clf
 from kontoflow.operators import features as fx
 from kontoflow.operators import naive_bayes as nb
+from kontoflow.operators.cross_fitting import cross_predict, fold_of
 from kontoflow.operators.labels import clean_labels, same_booking_groups
-from kontoflow.session import fresh_folder, read_table, stored
+from kontoflow.session import fresh_folder, read_spread, read_table, stored
 from kontoflow.sources.delimited import read_delimited, round_trip
 
 #: Hash width of the expense classifier's features.
@@ -31,13 +32,15 @@ SENTENCE_WIDTH = 20_000
 #: Seed and training share of the reproducible split.
 SPLIT_SEED = 11
 TRAIN_SHARE = 0.6
+#: Folds that judge each other's annotations.
+SUSPECT_FOLDS = 5
 #: Hash widths and smoothing strengths compared by the tuning jobs.
 TUNING_WIDTHS = (100, 1_000, 20_000, 100_000, 1_000_000)
 TUNING_SMOOTHING = (0.01, 0.1, 0.5, 1.0, 2.0)
 
 
 def _annotated(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "annotated_bookings")
+    return read_spread(spark, folder, "annotated_bookings")
 
 
 def _is_labelled() -> Column:
@@ -352,13 +355,11 @@ def categorize_ledger_bookings(spark: SparkSession, folder: str) -> DataFrame:
     return stored(totals, "class-month-totals")
 
 
-def classify_expenses_clean_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Accuracy of the expense classifier on deduplicated bookings with cleaned labels.
+def _clean_examples(df: DataFrame) -> DataFrame:
+    """Expense examples with cleaned labels, the first copy of each booking only.
 
-    IDF is still fitted on every row, copies included; only the examples are
-    restricted to the first copy of each booking with a known class.
+    IDF is still fitted on every row, copies included.
     """
-    df = _annotated(spark, folder)
     kept = same_booking_groups(df).select(F.col("first_id").alias("booking_id"), F.lit(True).alias("kept"))
     marked = clean_labels(df).join(kept, "booking_id", "left").select(
         "booking_id",
@@ -367,11 +368,54 @@ def classify_expenses_clean_labels(spark: SparkSession, folder: str) -> DataFram
         (F.coalesce(F.col("kept"), F.lit(False)) & F.col("class").isNotNull() & _is_expense()).alias("is_example"),
     )
     rows, _ = clf.featurized_rows(marked, "booking_id", "text", EXPENSE_WIDTH, ["class", "is_example"])
-    examples = clf.examples_long(rows, "booking_id", F.col("class"), F.col("is_example"))
-    run = clf.fit_and_score(examples, EXPENSE_WIDTH, 1.0, SPLIT_SEED, TRAIN_SHARE)
+    return clf.examples_long(rows, "booking_id", F.col("class"), F.col("is_example"))
+
+
+def classify_expenses_clean_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the expense classifier on deduplicated bookings with cleaned labels."""
+    run = clf.fit_and_score(_clean_examples(_annotated(spark, folder)), EXPENSE_WIDTH, 1.0, SPLIT_SEED, TRAIN_SHARE)
     return stored(clf.accuracy_row(run), "clean-label-accuracy")
 
 
+def suspect_annotations(spark: SparkSession, folder: str) -> DataFrame:
+    """Expenses whose class contradicts the model of the other bookings, with the margin between both classes.
+
+    Each of five folds is judged by a model of the other four, so no booking
+    speaks for its own class. ``margin`` is how much better the predicted
+    class scores, NULL if no other fold holds the booking's own class.
+    """
+    examples = _clean_examples(_annotated(spark, folder))
+    judged = cross_predict(examples.withColumn("fold", fold_of(F.col("id"), SUSPECT_FOLDS, SPLIT_SEED)), EXPENSE_WIDTH, SUSPECT_FOLDS)
+    margin = F.when(F.col("own_score").isNotNull(), F.greatest(F.col("score") - F.col("own_score"), F.lit(0.0)))
+    suspects = judged.where(F.col("prediction") != F.col("label"))
+    return suspects.select(F.col("id").alias("booking_id"), F.col("label").alias("class"), "prediction", margin.alias("margin"))
+
+
+def classify_expenses_with_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out accuracy of the expense classifier with the amount as one more feature, and of text alone.
+
+    The amount gets the bucket behind those of the words. Its weight is
+    ln(1 - amount), since expenses are negative and naive Bayes takes no
+    negative weights. The model tables and the accuracies are stored in the
+    work folder.
+    """
+    df = _annotated(spark, folder)
+    rows, idf = _expense_rows(df, EXPENSE_WIDTH)
+    examples = stored(clf.examples_long(rows, "booking_id", F.col("label"), _is_labelled() & F.col("is_expense")), "expense-examples")
+    amounts = df.where(_is_labelled() & _is_expense()).select(
+        F.col("booking_id").alias("id"),
+        "label",
+        F.lit(EXPENSE_WIDTH).alias("bucket"),
+        F.log(1 - german_amount(F.col("amount"))).alias("weight"),
+    )
+    text = clf.fit_and_score(examples, EXPENSE_WIDTH, 1.0, SPLIT_SEED, TRAIN_SHARE)
+    both = clf.fit_and_score(examples.unionByName(amounts), EXPENSE_WIDTH + 1, 1.0, SPLIT_SEED, TRAIN_SHARE)
+    clf.save_model(idf, both.classes, both.likelihoods, fresh_folder(spark, "expense-amount-model"))
+    text_accuracy = clf.accuracy_row(text).select("accuracy").scalar()
+    result = clf.accuracy_row(both).select("n_examples", "n_train", "n_test", "accuracy", text_accuracy.alias("text_accuracy"))
+    return stored(result, "expense-accuracy")
+
+
 def stage_annotated_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Annotated bookings exported as ';' files with a header, read back as text."""
     target = fresh_folder(spark, "annotated-csv")

@@ -14,6 +14,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``read_table`` for jobs that do much work per row.
+
+    A large table has more splits than the cluster has cores, and is read as
+    it is. A small one in few files would keep most cores idle, so its rows are
+    dealt over them first.
+    """
+    table = read_table(spark, folder, name)
+    cores = spark.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
