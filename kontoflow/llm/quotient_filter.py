@@ -1,6 +1,6 @@
 """Counting quotient filters for n-grams of word numbers: compact, lossless, mergeable.
 
-Up to five word numbers fill a key of two halves. A Feistel network permutes
+Two to five word numbers fill a key of two halves. A Feistel network permutes
 the keys, which spreads them evenly and can be undone. The leading bits of a
 permuted key, its quotient, are not stored: a filter keeps one bit per
 quotient that occurs and one bit per entry that ends the entries of its
@@ -32,15 +32,17 @@ def _scramble(half: np.ndarray, constant: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Layout:
-    """Bits per word number, and bits that choose the part a key belongs to."""
+    """Bits per word number, bits that choose the part a key belongs to, and words of the longest n-gram."""
 
     bits: int
     part_bits: int
+    words: int = SLOTS
 
     @property
     def half(self) -> int:
         """Bits of each half of a key; at least enough for the quotient."""
-        return max(2 * self.bits + (self.bits + 1) // 2, self.part_bits + RUN_BITS)
+        needed = self.bits if self.words == 2 else 2 * self.bits + (self.bits + 1) // 2
+        return max(needed, self.part_bits + RUN_BITS)
 
     def permute(self, high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Spread packed keys over the whole key space, one to one."""
@@ -57,7 +59,9 @@ class Layout:
         return high, low
 
     def pack(self, words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Permuted keys of n-grams given as ``SLOTS`` columns, zero behind the last word."""
+        """Permuted keys of n-grams given as one column per word, zero behind the last word."""
+        if self.words == 2:
+            return self.permute(*(w.astype(np.uint64) for w in words))
         b, lower = np.uint64(self.bits), np.uint64(self.bits // 2)
         w1, w2, w3, w4, w5 = (w.astype(np.uint64) for w in words)
         high = ((w1 << b | w2) << (b - lower)) | (w3 >> lower)
@@ -65,8 +69,10 @@ class Layout:
         return self.permute(high, low)
 
     def unpack(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:
-        """Word numbers of permuted keys, one row of ``SLOTS`` per key."""
+        """Word numbers of permuted keys, one row per key."""
         high, low = self.restore(high, low)
+        if self.words == 2:
+            return np.stack([high, low], 1).astype(np.int64)
         b, lower = np.uint64(self.bits), np.uint64(self.bits // 2)
         word = (np.uint64(1) << b) - np.uint64(1)
         upper = b - lower

@@ -80,11 +80,11 @@ def test_scores_stay_exact_beyond_64_bits(spark):
     assert phrases._scored(phrase, words, total).first()["score"] == exact
 
 
-@pytest.mark.parametrize("bits, part_bits", [(2, 0), (11, 3), (16, 7), (25, 5)])
-def test_merged_filters_hold_what_was_counted(bits, part_bits):
+@pytest.mark.parametrize("bits, part_bits, words", [(2, 0, 5), (11, 3, 5), (16, 7, 2), (16, 7, 5), (25, 5, 5), (3, 2, 2)])
+def test_merged_filters_hold_what_was_counted(bits, part_bits, words):
     rng = np.random.default_rng(bits)
-    layout = Layout(bits, part_bits)
-    shards = [rng.integers(1, min(1 << bits, 9), (4000, 5)) + ((1 << bits) - 9 if bits > 3 else 0) for _ in range(3)]
+    layout = Layout(bits, part_bits, words)
+    shards = [rng.integers(1, min(1 << bits, 9), (4000, words)) + ((1 << bits) - 9 if bits > 3 else 0) for _ in range(3)]
     stored = [row for shard in shards for row in store(*tally(*layout.pack(list(shard.T))), layout)]
     merged = {}
     for part in {row[0] for row in stored}:
