@@ -11,13 +11,11 @@ and joined as a tree.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from array import array
 from dataclasses import dataclass, field
 
 #: Tokens of one side as (end byte in the text, id).
 Tokens = list[tuple[int, int]]
-#: Token ids of both sides that cover the same bytes.
-Group = tuple[list[int], list[int]]
 
 
 def cut(a: Tokens, b: Tokens) -> tuple[list[tuple[Tokens, Tokens]], Tokens, Tokens]:
@@ -35,44 +33,19 @@ def cut(a: Tokens, b: Tokens) -> tuple[list[tuple[Tokens, Tokens]], Tokens, Toke
     return groups, a[i:], b[k:]
 
 
-def ids(group: tuple[Tokens, Tokens]) -> Group:
-    return [t for _, t in group[0]], [t for _, t in group[1]]
-
-
-def linked(a: Tokens, b: Tokens) -> list[int]:
-    """Pairs of tokens of one group that share bytes, each as ``a << 32 | b``."""
-    pairs, i, k = [], 0, 0
-    while i < len(a) and k < len(b):
-        pairs.append(a[i][1] << 32 | b[k][1])
-        if a[i][0] < b[k][0]:
-            i += 1
-        elif a[i][0] > b[k][0]:
-            k += 1
-        else:
-            i, k = i + 1, k + 1
-    return pairs
-
-
-def spelled(groups: Iterable[Group]) -> str:
-    """Groups as text: ``a1,a2|b1;a3|b2,b3``."""
-    return ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
-
-
 @dataclass
 class Closed:
-    """Finished groups of a fragment: their text, how many tokens and groups they hold, and their links."""
+    """Finished groups: how many tokens and groups, their text, and the linked id pairs.
+
+    ``groups`` are texts like ``a1,a2|b1;a3|b2,b3``. ``links`` packs one 64-bit
+    number ``a << 32 | b`` for every two tokens that share bytes.
+    """
 
     n_a: int = 0
     n_b: int = 0
     n_groups: int = 0
     groups: list[str] = field(default_factory=list)
-    links: list[int] = field(default_factory=list)
-
-    @staticmethod
-    def of(groups: list[tuple[Tokens, Tokens]]) -> Closed:
-        n_a, n_b = (sum(len(g[side]) for g in groups) for side in (0, 1))
-        text = [spelled(map(ids, groups))] if groups else []
-        return Closed(n_a, n_b, len(groups), text, [pair for g in groups for pair in linked(*g)])
+    links: bytes = b""
 
     def __add__(self, other: Closed) -> Closed:
         return Closed(
@@ -84,6 +57,35 @@ class Closed:
         )
 
 
+def close(a: Tokens, b: Tokens) -> Closed:
+    """The groups of two token runs that cover the same bytes from end to end."""
+    if not a:
+        return Closed()
+    groups, links, last = [], [], a[-1][0]
+    rest_a, rest_b = iter(a), iter(b)
+    (end_a, id_a), (end_b, id_b) = next(rest_a), next(rest_b)
+    side_a, side_b = str(id_a), str(id_b)
+    while True:
+        links.append(id_a << 32 | id_b)
+        if end_a < end_b:
+            end_a, id_a = next(rest_a)
+            side_a += f",{id_a}"
+        elif end_b < end_a:
+            end_b, id_b = next(rest_b)
+            side_b += f",{id_b}"
+        else:
+            groups.append(f"{side_a}|{side_b}")
+            if end_a == last:
+                break
+            (end_a, id_a), (end_b, id_b) = next(rest_a), next(rest_b)
+            side_a, side_b = str(id_a), str(id_b)
+    return Closed(len(a), len(b), len(groups), [";".join(groups)], array("q", links).tobytes())
+
+
+def _close_all(groups: list[tuple[Tokens, Tokens]]) -> Closed:
+    return close([t for g in groups for t in g[0]], [t for g in groups for t in g[1]])
+
+
 @dataclass
 class Fragment:
     """What is known of one stretch.
@@ -108,11 +110,11 @@ class Fragment:
         head = self.head
         if head is None and groups:
             head, groups = groups[0], groups[1:]
-        return Fragment(head, self.closed + Closed.of(groups) + other.closed, tail)
+        return Fragment(head, self.closed + _close_all(groups) + other.closed, tail)
 
     def whole(self) -> Closed:
         """The groups of a complete text, whose start and end are common to both sides."""
-        return Closed.of([self.head] if self.head and any(self.head) else []) + self.closed
+        return _close_all([self.head] if self.head else []) + self.closed
 
 
 def fragment(a: Tokens, b: Tokens) -> Fragment:

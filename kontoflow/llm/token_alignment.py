@@ -1,9 +1,10 @@
 """Align the tokens of two tokenizers over whole texts, and find which ids go together.
 
 Both tokenizers always end a token before a space or line feed that follows a
-visible character. The text between two such places is a *piece* whose tokens
-do not depend on its surroundings, so each worker encodes and aligns a
-distinct piece once and looks it up afterwards.
+visible character, and between a letter and a punctuation mark. The text
+between two such places is a *piece* whose tokens do not depend on its
+surroundings, so each worker encodes and aligns a distinct piece once and looks
+it up afterwards.
 
 A very long text is cut into byte ranges that different tasks align. Each
 tokenizer may begin a range at the first place that is safe for it alone, so a
@@ -18,18 +19,21 @@ import pickle
 import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import accumulate, islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kontoflow.llm.fragments import Closed, Fragment, Tokens, fragment
+from kontoflow.llm.fragments import Closed, Fragment, Tokens, close
 from kontoflow.llm.token_counts import load_tokenizer
 from kontoflow.session import stored
 
 #: Characters of a range, and texts longer than this are cut into ranges.
 RANGE_CHARS = 100_000
+#: Results that a worker holds before it passes them on.
+RESULT_ROWS = 500
 #: Fragments joined by one task.
 FANOUT = 16
 #: Pieces a worker remembers before it forgets those it no longer meets.
@@ -37,7 +41,8 @@ CACHE_PIECES = 150_000
 #: Different linked id pairs up to which their counts are broadcast.
 BROADCAST_PAIRS = 1_000_000
 
-PIECE = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
+LETTER, MARK = "[A-Za-zÀ-ÖØ-öø-ÿ]", "[.,;:!?]"
+PIECE = re.compile(rf"\s*\S*?{LETTER}(?={MARK})|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 #: Where a byte-level tokenizer surely ends a token, and where both do.
 BYTE_EDGE = re.compile(r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=\S)(?=[ \n])")
 COMMON_EDGE = re.compile(r"(?<=\S)(?=[ \n])")
@@ -69,7 +74,7 @@ class PieceAligner:
         alphabet = _byte_alphabet()
         self.bytes_a = {i: bytes(alphabet.get(c, 0) for c in t) for t, i in self.a.get_vocab().items()}
         spelled = [(i, self.b.id_to_piece(i)) for i in range(self.b.vocab_size())]
-        if any(re.search(f"[^{SPACE}]{SPACE}|\n", p) for i, p in spelled if not self.b.is_control(i)):
+        if any(re.search(f"[^{SPACE}]{SPACE}|\n|{LETTER}{MARK}", p) for i, p in spelled if not self.b.is_control(i)):
             raise ValueError("the sentence-piece model joins words, so pieces cannot be encoded apart")
         self.bytes_b = {
             i: bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in spelled
@@ -82,35 +87,43 @@ class PieceAligner:
         return [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_b(self, texts: list[str]) -> list[list[int]]:
-        """Tokens of texts that start with a space or a line feed; the model itself puts a space in front."""
-        found = self.b.encode([t.removeprefix(" ") for t in texts], num_threads=1)
-        return [([self.space] if t == " " else x) if t[0] == " " else x[1:] for t, x in zip(texts, found)]
+        """Tokens of pieces as inside a text.
+
+        The model puts a space in front, which is the piece's own or stays
+        apart from it, behind a line feed that never joins other characters.
+        """
+        found = self.b.encode([t[1:] if t[0] == " " else "\n" + t for t in texts], num_threads=1)
+        return [(x or [self.space]) if t[0] == " " else x[2:] for t, x in zip(texts, found)]
 
     def tokens(self, ids: list[int], spelling: dict[int, bytes], start: int, text: str) -> tuple[bool, Tokens]:
         """Ids with their end bytes, and whether they spell the text."""
         parts = [spelling[i] for i in ids]
-        ends = (start + np.cumsum([*map(len, parts)], dtype=np.int64)).tolist()
+        ends = islice(accumulate(map(len, parts), initial=start), 1, None)
         return b"".join(parts) == text.encode(), list(zip(ends, ids))
 
-    def _align(self, piece: str, a: list[int], b: list[int]) -> tuple:
-        if len(a) == len(b) == 1 and self.bytes_a[a[0]] == self.bytes_b[b[0]] == piece.encode():
-            return True, 1, 1, 1, f"{a[0]}|{b[0]}", [a[0] << 32 | b[0]]
+    def _align(self, piece: str, a: list[int], b: list[int]) -> tuple[int, int, int, str, bytes] | None:
         (same_a, x), (same_b, y) = self.tokens(a, self.bytes_a, 0, piece), self.tokens(b, self.bytes_b, 0, piece)
         if not (same_a and same_b):
-            return False, 0, 0, 0, "", []
-        found = fragment(x, y).whole()
-        return True, found.n_a, found.n_b, found.n_groups, ";".join(found.groups), found.links
-
-    def align(self, texts: list[list[str]]) -> Iterator[list[tuple]]:
-        """Alignment of each piece of each text."""
+            return None
+        found = close(x, y)
+        return found.n_a, found.n_b, found.n_groups, found.groups[0], found.links
+
+    def align(self, text: str) -> Closed | None:
+        """All pieces of a text together; None if the tokens of either side do not spell it."""
+        pieces = PIECE.findall(text)
+        if not pieces:
+            return Closed()
         if len(self.recent) > CACHE_PIECES:
             self.recent, self.older = {}, self.recent
-        missing = set().union(*texts).difference(self.recent)
+        missing = set(pieces).difference(self.recent)
         new = [p for p in missing if p not in self.older]
         self.recent.update((p, self.older[p]) for p in missing if p in self.older)
         self.recent.update(zip(new, map(self._align, new, self.encode_a(new), self.encode_b(new))))
-        for pieces in texts:
-            yield [*map(self.recent.__getitem__, pieces)]
+        found = [*map(self.recent.__getitem__, pieces)]
+        if None in found:
+            return None
+        n_a, n_b, n_groups, groups, links = zip(*found)
+        return Closed(sum(n_a), sum(n_b), sum(n_groups), [";".join(groups)], b"".join(links))
 
 
 @lru_cache(maxsize=2)
@@ -118,16 +131,10 @@ def load_aligner(definition: str, model: bytes) -> PieceAligner:
     return PieceAligner(definition, model)
 
 
-def _closed(found: list[tuple]) -> tuple[bool, Closed]:
-    """All pieces of a text together."""
-    exact, n_a, n_b, n_groups, groups, links = zip(*found) if found else [()] * 6
-    return all(exact), Closed(sum(n_a), sum(n_b), sum(n_groups), [";".join(groups)] if groups else [], [p for x in links for p in x])
-
-
-def _result(exact: bool, found: Closed) -> tuple:
-    if not exact:
-        return False, 0, 0, 0, "", [], []
-    pairs, times = np.unique(np.array(found.links, np.int64), return_counts=True)
+def _result(found: Closed | None) -> tuple:
+    if found is None or not found.n_a:
+        return found is not None, 0, 0, 0, "", [], []
+    pairs, times = np.unique(np.frombuffer(found.links, np.int64), return_counts=True)
     return True, found.n_a, found.n_b, found.n_groups, ";".join(found.groups), pairs, times
 
 
@@ -169,12 +176,12 @@ def align_range(aligner: PieceAligner, at: int, common: bool, lead: str, both: s
     exact, first = side(aligner.encode_a, aligner.bytes_a, lead, at)
     found = Fragment(tail=(first, []))
     if common:
-        same, closed = _closed(next(aligner.align([PIECE.findall(both)])))
+        closed = aligner.align(both)
         stop = at + len((lead + both).encode())
         same_a, last_a = side(aligner.encode_a, aligner.bytes_a, end_a, stop)
         same_b, last_b = side(aligner.encode_b, aligner.bytes_b, end_b, stop)
-        exact = exact and same and same_a and same_b
-        found += Fragment(([], []), closed, (last_a, last_b))
+        exact = exact and closed is not None and same_a and same_b
+        found += Fragment(([], []), closed or Closed(), (last_a, last_b))
     return exact, found
 
 
@@ -203,7 +210,7 @@ def _align_long(docs: DataFrame, aligner) -> DataFrame:
 
     def results(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            found = [_result(exact, f.whole()) for exact, f in map(pickle.loads, part["fragment"])]
+            found = [_result(f.whole() if exact else None) for exact, f in map(pickle.loads, part["fragment"])]
             yield pd.concat([part[["doc"]], _frame(found, part.index)], axis=1)
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc", "text")
@@ -243,10 +250,11 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, piece_file: str, doc_id:
     aligner = lambda: load_aligner(*files.value)
 
     def align(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            pieces = [PIECE.findall(" " + t) if t else [] for t in part["text"]]
-            found = [_result(*_closed(x)) for x in aligner().align(pieces)]
-            yield pd.concat([part[["doc"]], _frame(found, part.index)], axis=1)
+        for batch in parts:
+            for k in range(0, len(batch), RESULT_ROWS):
+                part = batch.iloc[k : k + RESULT_ROWS]
+                found = [_result(aligner().align(" " + t if t else "")) for t in part["text"]]
+                yield pd.concat([part[["doc"]], _frame(found, part.index)], axis=1)
 
     rows = docs.select(F.col(doc_id).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     is_long = F.length("text") > RANGE_CHARS
