@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from kontoflow.llm.embedding_links import embedding_links
 from kontoflow.llm.line_dedup import dedup_lines
 from kontoflow.llm.line_quality import clean_lines
-from kontoflow.llm.near_duplicates import near_duplicate_rows, near_duplicates, row_identity
+from kontoflow.llm.near_duplicates import near_duplicates
 from kontoflow.llm.phrases import mine_phrases
-from kontoflow.llm.sequence_packing import pack_sequences
+from kontoflow.llm.sequence_packing import pack_texts
 from kontoflow.llm.site_quality import score_quality
 from kontoflow.llm.source_mixing import mixing_plan
 from kontoflow.llm.token_alignment import align_tokens, score_links
@@ -78,16 +78,8 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer_file: str
 
 
 def document_sequences(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Documents packed into sequences of 2,048 tokens; near copies never share one.
-
-    Near copies share 80% of their five-word shingles; texts without words
-    are copies only if equal. Tokens are those of ``document_token_counts``.
-    """
-    docs = read_table(spark, folder, "documents")
-    groups = near_duplicate_rows(docs, shingle_words=5, min_percent=80).select("row", "component")
-    counted = count_tokens(docs, tokenizer_file or default_tokenizer())
-    grouped = counted.select("doc_id", "source", "n_tokens", row_identity().alias("row")).join(groups, "row", "left")
-    return pack_sequences(grouped, F.col("n_tokens"), cluster=F.col("component.content"), capacity=2048)
+    """Documents packed into sequences of 2,048 tokens; near copies never share one."""
+    return pack_texts(read_table(spark, folder, "documents"), tokenizer_file or default_tokenizer(), capacity=2048)
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

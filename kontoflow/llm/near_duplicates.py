@@ -115,29 +115,65 @@ def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b
     return j[np.arange(len(j)), best]
 
 
+def sketch_texts(texts: pd.Series, shingle_words: int) -> pd.DataFrame:
+    """Set size and digest, registers and band keys of each text; nulls where a text has no words."""
+    rows = []
+    for text in texts:
+        shingles = shingle_set(text, shingle_words)
+        if len(shingles):
+            sketch = registers(shingles)
+            rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), sketch.tobytes(), band_keys(sketch)))
+        else:
+            rows.append((0, None, None, None))
+    return pd.DataFrame(rows, columns=["n_shingles", "digest", "registers", "bands"], index=texts.index)
+
+
+#: Spark types of what ``sketch_texts`` returns.
+SKETCH = "n_shingles long, digest binary, registers binary, bands array<long>"
+
+
 def sketch_documents(docs: DataFrame, doc_id: str, text: str, shingle_words: int) -> DataFrame:
     """One row per document: id, content hash, set size and digest, registers, band keys."""
 
     def sketch(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            rows = []
-            for t in part["_text"]:
-                s = shingle_set(t, shingle_words)
-                if len(s):
-                    r = registers(s)
-                    rows.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), r.tobytes(), band_keys(r)))
-                else:
-                    rows.append((0, None, None, None))
-            found = pd.DataFrame(rows, columns=["n_shingles", "digest", "registers", "bands"], index=part.index)
-            yield pd.concat([part[["_doc", "_content"]], found], axis=1)
+            yield pd.concat([part[["_doc", "_content"]], sketch_texts(part["_text"], shingle_words)], axis=1)
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.select(
         F.col(doc_id).alias("_doc"), F.xxhash64(text).alias("_content"), F.col(text).alias("_text")
-    ).mapInPandas(
-        sketch,
-        f"_doc {kind}, _content long, n_shingles long, digest binary, registers binary, bands array<long>",
+    ).mapInPandas(sketch, f"_doc {kind}, _content long, {SKETCH}")
+
+
+def _pivot_pairs(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of the buckets of equal band keys, and each member paired with one pivot of its bucket."""
+    keys = nodes.select("node", F.explode("bands").alias("key"))
+    buckets = keys.groupBy("key").agg(F.min("node").alias("pivot"), F.count(F.lit(1)).alias("members"))
+    members = stored(keys.join(buckets.where("members > 1"), "key").where("node <> pivot"), "bucket-members")
+    return members, members.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+
+
+def _likely_pairs(candidates: DataFrame, nodes: DataFrame, min_percent: int) -> DataFrame:
+    """Those of the ``a``-``b`` candidates whose registers leave the similarity possible."""
+    side = lambda end: nodes.select(
+        F.col("node").alias(end), F.col("registers").alias(f"{end}_registers"), F.col("n_shingles").alias(f"{end}_size")
     )
+    likely = candidates.join(side("a"), "a").join(side("b"), "b").where(_likely(min_percent))
+    return stored(likely.select("a", "b"), "likely-pairs")
+
+
+def likely_groups(sketches: DataFrame, min_percent: int = 80) -> DataFrame:
+    """``digest`` and ``group`` of the texts that probably have near copies, from their sketches alone.
+
+    For uses where grouping two unlike texts by mistake does no harm. Nothing
+    is confirmed on full texts; texts with equal shingles share a digest.
+    """
+    first = [F.first(c).alias(c) for c in ("n_shingles", "registers", "bands")]
+    nodes = sketches.where("n_shingles > 0").groupBy("digest").agg(*first)
+    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
+    _, pairs = _pivot_pairs(nodes)
+    groups = connected_components(_likely_pairs(pairs, nodes, min_percent))
+    return nodes.select("digest", "node").join(groups, "node").select("digest", F.col("component").alias("group"))
 
 
 def _likely(min_percent: int) -> Column:
@@ -210,14 +246,9 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, doc_id: str, text: str, shingle_
 
 def _exact_links(candidates: DataFrame, nodes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Those of the ``a``-``b`` candidates that are similar enough."""
-    side = lambda df, end, names: df.select(F.col("node").alias(end), *[F.col(c).alias(f"{end}_{n}") for c, n in names])
-    sketch = [("registers", "registers"), ("n_shingles", "size")]
-    likely = (
-        candidates.join(side(nodes, "a", sketch), "a").join(side(nodes, "b", sketch), "b").where(_likely(min_percent))
-    ).select("a", "b")
-    full = [("set", "set")]
-    pairs = stored(likely, "likely-pairs")
-    return pairs.join(side(sets, "a", full), "a").join(side(sets, "b", full), "b").where(_similar(min_percent)).select("a", "b")
+    side = lambda end: sets.select(F.col("node").alias(end), F.col("set").alias(f"{end}_set"))
+    pairs = _likely_pairs(candidates, nodes, min_percent)
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_similar(min_percent)).select("a", "b")
 
 
 def near_duplicates(
@@ -248,10 +279,7 @@ def near_duplicates(
         .select("digest", "_first.*", "n_shingles", "registers", "bands", F.monotonically_increasing_id().alias("node")),
         "distinct-sets",
     )
-    keys = nodes.select("node", F.explode("bands").alias("key"))
-    buckets = keys.groupBy("key").agg(F.min("node").alias("pivot"), F.count(F.lit(1)).alias("members"))
-    members = stored(keys.join(buckets.where("members > 1"), "key").where("node <> pivot"), "bucket-members")
-    pairs = members.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    members, pairs = _pivot_pairs(nodes)
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = _sets_of(docs, nodes.join(involved, "node", "left_semi"), doc_id, text, shingle_words)
     links = stored(_exact_links(pairs, nodes, sets, min_percent), "pivot-links")

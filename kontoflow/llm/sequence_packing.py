@@ -15,14 +15,16 @@ group leaves a few sequences partly empty, out of hundreds.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kontoflow.llm.near_duplicates import SKETCH, likely_groups, sketch_texts
+from kontoflow.llm.token_counts import load_counter
 from kontoflow.session import stored
 
-
 #: Documents that are packed together.
 GROUP = 4096
 
@@ -131,3 +133,34 @@ def pack_sequences(
         F.col("_doc").alias(doc_id), none.alias("sequence"), none.alias("offset"), zero.alias("start"), zero.alias("length")
     )
     return packed.withColumnRenamed("_doc", doc_id).union(empty)
+
+
+def pack_texts(
+    docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", source: str = "source", text: str = "text", capacity: int = 2048
+) -> DataFrame:
+    """``pack_sequences`` by tokens, with near copies kept apart.
+
+    Tokens and sketches come from one pass over the texts. Texts whose sketches
+    say that they may share 80% of their five-word shingles are near copies;
+    a pair that only seems so merely cannot share a sequence. Texts without
+    words are copies if equal. Null and empty texts have no tokens.
+    """
+    with open(tokenizer_file, encoding="utf-8") as f:
+        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+
+    def measure(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        count = load_counter(definition.value)
+        for part in parts:
+            sizes = part["text"].map(count).astype("int64").rename("size")
+            yield pd.concat([part[["doc", "source", "content"]], sizes, sketch_texts(part["text"], 5)], axis=1)
+
+    body = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.select(
+        F.col(doc_id).alias("doc"), F.xxhash64(source).alias("source"), F.xxhash64(body).alias("content"), body.alias("text")
+    )
+    kind = docs.schema[doc_id].dataType.simpleString()
+    measured = stored(rows.mapInPandas(measure, f"doc {kind}, source long, content long, size long, {SKETCH}"), "measured-texts")
+    sized = measured.select(F.col("doc").alias(doc_id), F.col("source").alias("_from"), "content", "size", "digest")
+    grouped = sized.join(likely_groups(measured), "digest", "left")
+    cluster = F.coalesce(F.col("group").cast("string"), F.hex("digest"), F.concat(F.lit("text "), "content"))
+    return pack_sequences(grouped, F.col("size"), doc_id, "_from", cluster, capacity)
