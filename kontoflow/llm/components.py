@@ -1,9 +1,10 @@
 """Connected components of a graph that is too large for one machine.
 
-Every node hooks onto its smallest neighbour, the graph is contracted along
-the hooks, and the next round works on what is left. Each round removes every
-node that has a smaller neighbour, so the edges vanish after a few rounds even
-for long chains. Hot nodes are pre-aggregated before each shuffle.
+Every node hooks onto the neighbour that comes first in this round's order, the
+graph is contracted along the hooks, and the next round works on what is left.
+The order is a hash that changes with each round, so a long chain loses a
+constant share of its nodes every time, however its nodes are numbered. Hot
+nodes are pre-aggregated before each shuffle.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels: list[DataFrame] = []
     while not levels or not edges.isEmpty():
         ends = edges.union(edges.select("b", "a"))
-        hook = ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("up"))
-        hook = stored(hook.withColumn("up", F.least("node", "up")), "hooks")
+        place = lambda node: F.struct(F.xxhash64(node, F.lit(len(levels))).alias("order"), F.col(node).alias("node"))
+        hook = ends.groupBy(F.col("a").alias("node")).agg(F.min(place("b")).alias("up"))
+        hook = stored(hook.select("node", F.least(place("node"), "up")["node"].alias("up")), "hooks")
         above = hook.select(F.col("node").alias("up"), F.col("up").alias("top"))
         level = stored(hook.join(above, "up").select("node", "top"), "contraction")
         levels.append(level)

@@ -49,8 +49,8 @@ def document_line_rules(spark: SparkSession, folder: str) -> DataFrame:
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        "removed_share",
         "kept",
+        "removed_share",
     )
 
 
