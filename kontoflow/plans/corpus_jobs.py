@@ -17,6 +17,7 @@ from kontoflow.operators import classifier as clf
 from kontoflow.operators import corpus as cp
 from kontoflow.operators import features as fx
 from kontoflow.operators import naive_bayes as nb
+from kontoflow.operators import threads
 from kontoflow.operators.labels import directory_codes
 from kontoflow.operators.set_similarity import similar_sets
 from kontoflow.session import fresh_folder, read_spread, read_table, stored
@@ -125,6 +126,19 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select(F.col("a").alias("path_a"), F.col("b").alias("path_b"), "similarity")
 
 
+def reply_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Parent, root and depth of every post of the corpus, found from what posts quote."""
+    names = ("corpus_reposts", "corpus_replies")
+    posts = _files(spark, folder)
+    for name in names:
+        posts = posts.unionByName(read_table(spark, folder, name))
+    lines = stored(threads.post_lines(posts), "post-lines")
+    links = lines.select("path").join(threads.parents(lines), "path", "left")
+    return threads.thread_roots(links).select(
+        "path", F.col("parent").alias("parent_path"), F.col("root").alias("root_path"), "depth"
+    )
+
+
 def corpus_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Every corpus file with a problem and the first issue that applies."""
     return cp.file_issues(_files(spark, folder), CORPUS_ROOT)
