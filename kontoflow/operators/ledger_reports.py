@@ -382,3 +382,18 @@ def merchant_aliases(bookings: DataFrame) -> DataFrame:
         F.first("category").over(by_use).alias("suggested"),
         F.count(F.lit(1)).over(merchant).alias("_spellings"),
     ).where(F.col("_spellings") > 1).drop("_spellings")
+
+
+def ledger_cube(bookings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Net cents and count per account holder, category and month, with every subtotal.
+
+    A column that a subtotal leaves out is NULL and its ``all_`` flag true, so
+    the bookings without a holder are told apart from all holders together.
+    Bookings are summed per account before the subtotals multiply them.
+    """
+    sums = bookings.groupBy("account_id", "category", "month").agg(F.sum("cents").alias("cents"), F.count(F.lit(1)).alias("n"))
+    held = sums.join(accounts.select("account_id", "holder"), "account_id", "left")
+    flags = [(F.grouping(c) == 1).alias(f"all_{name}") for c, name in (("holder", "holders"), ("category", "categories"), ("month", "months"))]
+    return held.cube("holder", "category", "month").agg(
+        *flags, F.sum("cents").alias("total_cents"), F.sum("n").alias("n_bookings")
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kontoflow.operators import bookings as bk
 from kontoflow.operators import ledger_reports as rep
 from kontoflow.operators.booking_merge import merge_exports
+from kontoflow.operators.booking_templates import text_templates
 from kontoflow.operators.ranking import add_position
 from kontoflow.session import fresh_folder, read_table, stored
 
@@ -69,6 +70,17 @@ def merchant_alias_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return rep.merchant_aliases(_bookings(spark, folder, "text", "cents").unionByName(legacy))
 
 
+def booking_text_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """The fixed wording behind each booking text, to group bookings of one kind."""
+    return text_templates(_bookings(spark, folder, "text", "cents"))
+
+
+def ledger_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per account holder, category and month with every subtotal."""
+    bookings = _bookings(spark, folder, "account_id", "category", "month", "cents")
+    return rep.ledger_cube(bookings, read_table(spark, folder, "accounts"))
+
+
 def ledger_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Signed net cents and booking count per booking month."""
     return rep.monthly_totals(_bookings(spark, folder, "month", "cents"))

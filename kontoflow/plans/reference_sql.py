@@ -967,3 +967,43 @@ ORACLE_SQL.update({
     "missing_exports": MISSING_EXPORTS_SQL,
     "merchant_alias_clusters": MERCHANT_ALIAS_CLUSTERS_SQL,
 })
+
+
+BOOKING_TEXT_TEMPLATES_SQL = _LEDGER_CTE + f"""
+, spelled AS (
+  SELECT line_id, cents, list_filter(string_split_regex(upper(replace(text, 'ß', 'SS')), '{_WHITE_SPACE_CLASS}+'), lambda w: w <> '') AS words
+  FROM b
+),
+common AS (
+  SELECT word FROM (SELECT DISTINCT line_id, unnest(words) AS word FROM spelled)
+  GROUP BY word HAVING 1000 * count(*) >= (SELECT count(*) FROM b)
+),
+marked AS (
+  SELECT line_id, spot, CASE WHEN word IN (SELECT word FROM common) THEN word END AS known
+  FROM (SELECT line_id, unnest(words) AS word, generate_subscripts(words, 1) AS spot FROM spelled)
+),
+shown AS (
+  SELECT *, known IS NULL AND coalesce(lag(known IS NULL) OVER (PARTITION BY line_id ORDER BY spot), false) AS hidden FROM marked
+),
+named AS (
+  SELECT spelled.line_id, cents, coalesce(template, '') AS template
+  FROM spelled LEFT JOIN (
+    SELECT line_id, string_agg(coalesce(known, '*'), ' ' ORDER BY spot) AS template FROM shown WHERE NOT hidden GROUP BY line_id
+  ) t USING (line_id)
+)
+SELECT line_id, template, count(*) OVER (PARTITION BY template) AS n_bookings,
+       CAST(sum(cents) OVER (PARTITION BY template) AS BIGINT) AS total_cents
+FROM named
+"""
+
+LEDGER_CUBE_SQL = _LEDGER_CTE + """
+SELECT holder, category, month, grouping(holder) = 1 AS all_holders, grouping(category) = 1 AS all_categories,
+       grouping(month) = 1 AS all_months, CAST(sum(cents) AS BIGINT) AS total_cents, count(*) AS n_bookings
+FROM b LEFT JOIN accounts USING (account_id)
+GROUP BY CUBE (holder, category, month) HAVING count(*) > 0
+"""
+
+ORACLE_SQL.update({
+    "booking_text_templates": BOOKING_TEXT_TEMPLATES_SQL,
+    "ledger_cube": LEDGER_CUBE_SQL,
+})
