@@ -218,15 +218,19 @@ def _cross_links(min_percent: int):
         order = np.argsort(column, kind="stable")
         owner, column = owner[order], column[order]
         common = np.zeros((len(minor), len(sets)), np.float32)
-        for low in range(0, len(values), 4096):
-            a, b = np.searchsorted(column, [low, low + 4096])
-            held = np.zeros((len(sets), 4096), np.float32)
+        for low in range(0, len(values), 1024):
+            a, b = np.searchsorted(column, [low, low + 1024])
+            held = np.zeros((len(sets), 1024), np.float32)
             held[owner[a:b], column[a:b] - low] = 1
             common += held[minor] @ held.T
-        union = sizes[minor][:, None] + sizes[None, :] - common
-        linked = (100 * common >= min_percent * union) & (component[minor][:, None] != component[None, :])
-        i, k = np.nonzero(linked)
-        return pd.DataFrame({"a": component[minor][i], "b": component[k]}).drop_duplicates()
+        found = []
+        for low in range(0, len(minor), 256):  # a few rows at a time, to keep the matrices small
+            some, shared = minor[low : low + 256], common[low : low + 256]
+            union = sizes[some][:, None] + sizes[None, :] - shared
+            linked = (100 * shared >= min_percent * union) & (component[some][:, None] != component[None, :])
+            i, k = np.nonzero(linked)
+            found.append(pd.DataFrame({"a": component[some][i], "b": component[k]}).drop_duplicates())
+        return pd.concat(found or [pd.DataFrame({"a": [], "b": []}, dtype="int64")])
 
     return links
 
