@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from kontoflow.operators import bookings as bk
 from kontoflow.operators import ledger_reports as rep
+from kontoflow.operators import spending
 from kontoflow.operators.booking_merge import merge_exports
+from kontoflow.operators.booking_pairs import match_bookings
 from kontoflow.operators.booking_templates import text_templates
 from kontoflow.operators.ranking import add_position
 from kontoflow.session import fresh_folder, read_table, stored
@@ -59,6 +61,30 @@ def recurring_payments(spark: SparkSession, folder: str) -> DataFrame:
     return rep.recurring_payments(rep.delivered_once(_delivered_bookings(spark, folder)))
 
 
+def _with_standing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines of all payments, those of the standing payments' own files included."""
+    return _lines(spark, folder).unionByName(read_table(spark, folder, "standing_ledger_lines"))
+
+
+def standing_payment_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Standing payments whose amount changed, with what the change costs in a year."""
+    # A series holds a month however many bookings it has, so repeated lines need not be removed.
+    bookings = bk.parse_lines(_with_standing_lines(spark, folder)).where("is_booking")
+    return spending.standing_payment_changes(bookings)
+
+
+def category_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which spending in a category moved to a lastingly higher or lower level."""
+    return spending.category_level_shifts(bk.valid_bookings(_with_standing_lines(spark, folder), ("booked", "text", "cents")))
+
+
+def legacy_booking_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings that both the old and the new bank interface exported, in pairs."""
+    older = read_table(spark, folder, "legacy_ledger_lines").unionByName(read_table(spark, folder, "moved_ledger_lines"))
+    old = bk.valid_bookings(older, ("account_id", "booked", "text", "cents"))
+    return match_bookings(old, rep.delivered_once(_delivered_bookings(spark, folder)))
+
+
 def account_category_month_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly outflow per account and category, flagged when far above its usual level."""
     return rep.category_month_budget(rep.delivered_once(_delivered_bookings(spark, folder)))

@@ -1007,3 +1007,50 @@ ORACLE_SQL.update({
     "booking_text_templates": BOOKING_TEXT_TEMPLATES_SQL,
     "ledger_cube": LEDGER_CUBE_SQL,
 })
+
+
+_PAYMENT_MONTHS = _LEDGER_CTE.replace(
+    "FROM ledger_lines", "FROM (SELECT * FROM ledger_lines UNION ALL SELECT * FROM standing_ledger_lines)"
+) + f"""
+, m AS (
+  SELECT DISTINCT account_id, cents, month,
+         upper(replace(regexp_extract(regexp_replace(text, '^{_WHITE_SPACE_CLASS}+', ''),
+                                      '^{_NOT_WHITE_SPACE_CLASS}*'), 'ß', 'SS')) AS merchant
+  FROM b WHERE cents < 0
+)
+"""
+
+STANDING_PAYMENT_CHANGES_SQL = _PAYMENT_MONTHS + """
+, marked AS (
+  SELECT *, month - to_months(CAST(row_number() OVER (PARTITION BY account_id, merchant, cents ORDER BY month) AS INT)) AS anchor FROM m
+),
+series AS (
+  SELECT account_id, merchant, cents, min(month) AS first_month, max(month) AS last_month
+  FROM marked GROUP BY account_id, merchant, cents, anchor HAVING count(*) >= 3
+),
+ended AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id, merchant, last_month ORDER BY cents DESC) AS size FROM series
+),
+begun AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id, merchant, first_month ORDER BY cents DESC) AS size FROM series
+)
+SELECT n.account_id, n.merchant, n.first_month AS month, o.cents AS old_cents, n.cents AS new_cents, 12 * (n.cents - o.cents) AS yearly_cents
+FROM ended o JOIN begun n ON o.account_id = n.account_id AND o.merchant = n.merchant AND o.size = n.size
+  AND n.first_month = o.last_month + INTERVAL 1 MONTH
+"""
+
+SPENDING_BURSTS_SQL = _LEDGER_CTE + """
+, e AS (SELECT DISTINCT line_id, account_id, booked, cents FROM b WHERE cents < 0),
+first_days AS (
+  SELECT DISTINCT account_id, booked FROM e WHERE NOT EXISTS (
+    SELECT 1 FROM e p WHERE p.account_id = e.account_id AND p.booked < e.booked AND p.booked >= e.booked - 3)
+)
+SELECT e.account_id, f.booked AS first_day, max(e.booked) AS last_day, count(*) AS n_bookings, CAST(-sum(cents) AS BIGINT) AS outflow_cents
+FROM e ASOF JOIN first_days f ON e.account_id = f.account_id AND e.booked >= f.booked
+GROUP BY e.account_id, f.booked
+"""
+
+ORACLE_SQL.update({
+    "standing_payment_changes": STANDING_PAYMENT_CHANGES_SQL,
+    "spending_bursts": SPENDING_BURSTS_SQL,
+})

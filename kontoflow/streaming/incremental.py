@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kontoflow.operators.bookings import parse_lines
+from kontoflow.operators.spending import spending_bursts
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -84,9 +85,9 @@ def new_lines(batch: DataFrame, landed: str, batch_id: int) -> DataFrame:
     return once.drop("_day")
 
 
-def booking_increments(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Net cents and booking counts per key of one batch of export lines."""
-    bookings = parse_lines(batch).where(F.col("is_booking"))
+def booking_increments(batch: DataFrame, keys: Sequence[str], condition: str = "true") -> DataFrame:
+    """Net cents and booking counts per key of those bookings in one batch of export lines that meet ``condition``."""
+    bookings = parse_lines(batch).where(F.col("is_booking")).where(condition)
     return bookings.groupBy(*keys).agg(
         F.sum("cents").cast("long").alias("total_cents"), F.count(F.lit(1)).alias("n_bookings")
     )
@@ -100,9 +101,12 @@ def maintain_booking_totals(
     checkpoint: str,
     keys: Sequence[str],
     files_per_batch: int = FILES_PER_BATCH,
+    condition: str = "true",
 ) -> DataFrame:
     """Run the booking-totals stream over ``landing`` and return the current totals.
 
+    ``condition`` is SQL over the parsed fields; bookings that fail it are left out.
+
     Under ``output`` lie the increments, the ids of landed lines and a table
     of the totals after each run, ``totals/run=<id>``.
     """
@@ -110,7 +114,7 @@ def maintain_booking_totals(
     increments, landed = os.path.join(output, "increments"), os.path.join(output, "landed")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_increment(booking_increments(new_lines(batch, landed, batch_id), keys), increments, batch_id)
+        _write_increment(booking_increments(new_lines(batch, landed, batch_id), keys, condition), increments, batch_id)
 
     run_available(stream, on_batch, checkpoint)
     totals = os.path.join(output, "totals", f"run={uuid.uuid4().hex}")
@@ -118,6 +122,23 @@ def maintain_booking_totals(
     return spark.read.parquet(totals)
 
 
+def maintain_spending_bursts(
+    spark: SparkSession,
+    landing: str,
+    schema: StructType,
+    output: str,
+    checkpoint: str,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep each account's daily expenses current and return its bursts as they stand now.
+
+    A late line only changes the total of its day. Bursts are formed from the
+    days, so those that it lengthens or joins are replaced.
+    """
+    daily = ["account_id", "booked"]
+    return spending_bursts(maintain_booking_totals(spark, landing, schema, output, checkpoint, daily, files_per_batch, "cents < 0"))
+
+
 def corpus_file_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Corpus files arriving in ``landing``; a path already seen is dropped."""
     return (

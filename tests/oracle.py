@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("ledger_lines", "legacy_ledger_lines", "accounts", "annotated_bookings", "corpus_files", "corpus_dirs")
+TABLES = ("ledger_lines", "legacy_ledger_lines", "standing_ledger_lines", "accounts", "annotated_bookings", "corpus_files", "corpus_dirs")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
