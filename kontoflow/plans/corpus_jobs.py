@@ -9,6 +9,8 @@ document classes with naive Bayes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from kontoflow.operators import features as fx
 from kontoflow.operators import naive_bayes as nb
 from kontoflow.operators import threads
 from kontoflow.operators.labels import directory_codes
+from kontoflow.operators.search import build_index, search
 from kontoflow.operators.set_similarity import similar_sets
 from kontoflow.session import fresh_folder, read_spread, read_table, stored
 from kontoflow.sources.corpus_tree import scan_corpus
@@ -27,6 +30,8 @@ from kontoflow.sources.corpus_tree import scan_corpus
 CORPUS_ROOT = "file:/srv/corpus"
 #: Hash width of the document classifier's features.
 DOCUMENT_WIDTH = 10_000_000
+#: Searches whose words carry accents, signs and digits, as a look at what the index finds.
+SAMPLE_SEARCHES = ("Zürich-Nord Café", "c++ x86_64", "naïve Ökonomie", "e-mail co-op 1999", "größe")
 SPLIT_SEED = 11
 TRAIN_SHARE = 0.6
 
@@ -260,3 +265,14 @@ def heavy_hitter_terms(spark: SparkSession, folder: str) -> DataFrame:
     return counts.where(F.col("term_count") >= F.lit(0.01) * total).select(
         "term", F.col("term_count").cast("double").alias("est_count"), (F.col("term_count") / total).alias("share")
     )
+
+
+def search_corpus(spark: SparkSession, folder: str, searches: Sequence[str] = SAMPLE_SEARCHES) -> DataFrame:
+    """Index the corpus for full-text search and list the ten best documents of each search.
+
+    The index stays in the work folder as ``search-index``; ``operators.search.search``
+    answers further searches from it.
+    """
+    index = fresh_folder(spark, "search-index")
+    build_index(_files(spark, folder), index)
+    return search(spark, index, searches)

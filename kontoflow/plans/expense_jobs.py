@@ -22,6 +22,7 @@ from kontoflow.operators import features as fx
 from kontoflow.operators import naive_bayes as nb
 from kontoflow.operators.cross_fitting import cross_predict, fold_of
 from kontoflow.operators.labels import clean_labels, same_booking_groups
+from kontoflow.operators.sharing import shareable
 from kontoflow.session import fresh_folder, read_spread, read_table, stored
 from kontoflow.sources.delimited import read_delimited, round_trip
 
@@ -449,3 +450,8 @@ def reference_random_split_accuracy(spark: SparkSession, folder: str) -> DataFra
     return _random_split_row(expenses, EXPENSE_WIDTH, "expenses").unionByName(
         _random_split_row(documents, corpus_jobs.DOCUMENT_WIDTH, "documents")
     )
+
+
+def shareable_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Annotated bookings as training data for others, without account numbers, names or rare words."""
+    return shareable(_annotated(spark, folder))

@@ -1054,3 +1054,42 @@ ORACLE_SQL.update({
     "standing_payment_changes": STANDING_PAYMENT_CHANGES_SQL,
     "spending_bursts": SPENDING_BURSTS_SQL,
 })
+
+
+SEARCH_CORPUS_SQL = _CORPUS_CTE + """
+, d AS (SELECT path, list_filter(words, lambda w: w <> '') AS words FROM tok),
+q(search, terms) AS (VALUES
+  ('Zürich-Nord Café', ['zürich-nord', 'café']), ('c++ x86_64', ['c++', 'x86_64']), ('naïve Ökonomie', ['naïve', 'ökonomie']),
+  ('e-mail co-op 1999', ['e-mail', 'co-op', '1999']), ('größe', ['größe'])),
+t AS (SELECT search, unnest(terms) AS term FROM q),
+hits AS (SELECT search, term, path, words, len(list_filter(words, lambda w: w = term)) AS f FROM t CROSS JOIN d WHERE list_contains(words, term)),
+n AS (SELECT term, count(*) AS n FROM hits GROUP BY term),
+whole AS (SELECT count(*) AS docs, avg(len(words)) AS mean_length FROM d),
+scored AS (
+  SELECT search, path, any_value(words) AS words,
+         sum(ln(1 + (docs - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * len(words) / mean_length)) AS score
+  FROM hits JOIN n USING (term) CROSS JOIN whole GROUP BY search, path
+),
+placed AS (SELECT *, row_number() OVER (PARTITION BY search ORDER BY round(score, 6) DESC, path COLLATE "C") AS position FROM scored)
+SELECT search, CAST(position AS INT) AS position, path, score,
+       contains(' ' || array_to_string(words, ' ') || ' ', ' ' || array_to_string(terms, ' ') || ' ') AS phrase
+FROM placed JOIN q USING (search) WHERE position <= 10
+"""
+
+ORACLE_SQL["search_corpus"] = SEARCH_CORPUS_SQL
+
+# Everything but the account codes, which are random.
+SHAREABLE_BOOKINGS_SQL = f"""
+WITH w AS (
+  SELECT *, list_filter(string_split_regex(text, '{_WHITE_SPACE_CLASS}+'), lambda w: w <> '') AS words FROM annotated_bookings
+),
+shown AS (
+  SELECT word FROM (SELECT DISTINCT account_id, lower(unnest(words)) AS word FROM w) GROUP BY word HAVING count(*) >= 5
+),
+marked AS (
+  SELECT booking_id, string_agg(CASE WHEN lower(word) IN (SELECT word FROM shown) THEN word ELSE '*' END, ' ' ORDER BY spot) AS masked
+  FROM (SELECT booking_id, unnest(words) AS word, generate_subscripts(words, 1) AS spot FROM w) GROUP BY booking_id
+)
+SELECT booking_id, label, month, CASE WHEN text IS NOT NULL THEN coalesce(masked, '') END AS text, amount
+FROM w LEFT JOIN marked USING (booking_id) JOIN ({NORMALIZE_BOOKING_DATES_SQL}) USING (booking_id)
+"""
