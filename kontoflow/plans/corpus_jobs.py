@@ -23,6 +23,7 @@ from kontoflow.operators import threads
 from kontoflow.operators.labels import directory_codes
 from kontoflow.operators.search import build_index, search
 from kontoflow.operators.set_similarity import similar_sets
+from kontoflow.operators.topics import topics
 from kontoflow.session import fresh_folder, read_spread, read_table, stored
 from kontoflow.sources.corpus_tree import scan_corpus
 
@@ -276,3 +277,14 @@ def search_corpus(spark: SparkSession, folder: str, searches: Sequence[str] = SA
     index = fresh_folder(spark, "search-index")
     build_index(_files(spark, folder), index)
     return search(spark, index, searches)
+
+
+def corpus_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Sort the documents into twenty topics by their words alone, whatever directory they lie in.
+
+    The ten most telling words of each topic are stored as table ``topic-words``.
+    """
+    documents = _labelled(spark, folder).where(F.col("class").isNotNull())  # without the stray files
+    found, telling = topics(documents.select("path", "content"))
+    stored(telling, "topic-words")
+    return found

@@ -40,6 +40,11 @@ def sf001() -> str:
     return os.path.join(_data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return os.path.join(_data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(_data_root(), "sf0.001")
