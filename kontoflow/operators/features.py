@@ -44,9 +44,13 @@ def unfold_terms(lists: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With ``keep_empty`` a row without tokens yields one row whose bucket and
     tf are NULL; otherwise it yields none.
+
+    Those rows are dropped after unfolding. Plain ``inline`` makes Spark test
+    first whether the list is empty, by an expression that derives the whole
+    list again for each of its tokens.
     """
-    inline = F.inline_outer if keep_empty else F.inline
-    return lists.select(*[c for c in lists.columns if c != "terms"], inline("terms"))
+    rows = lists.select(*[c for c in lists.columns if c != "terms"], F.inline_outer("terms"))
+    return rows if keep_empty else rows.where(F.col("bucket").isNotNull())
 
 
 def term_frequencies(

@@ -44,6 +44,17 @@ def test_idf_of_small_sentences(spark):
     assert {r.bucket: r.tf for r in tf.where("id = 1").collect()} == {bucket["lampe"]: 2, bucket["regal"]: 1}
 
 
+def test_long_texts_are_counted_in_time_that_grows_with_their_length(spark, tmp_path):
+    # A made-up text of 30,000 different words; deriving its word list once per word would take hours.
+    words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(30_000)), lambda i: F.concat(F.lit("w"), i)), " ")
+    texts = spark.range(2).select("id", F.when(F.col("id") == 0, words).alias("text"))
+    texts.write.parquet(str(tmp_path / "texts"))
+    tf = fx.term_frequencies(spark.read.parquet(str(tmp_path / "texts")), "text", WIDTH, ["id"])
+    plan = tf._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array") == 1
+    assert tf.agg(F.sum("tf"), F.max("id")).first() == (30_000, 0)
+
+
 def test_naive_bayes_score_by_hand(spark):
     rows, _ = clf.featurized_rows(_sentences(spark), "id", "text", WIDTH, ["label"])
     examples = clf.examples_long(rows, "id", F.col("label"), F.lit(True))
