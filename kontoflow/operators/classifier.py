@@ -8,6 +8,7 @@ statistics into training, and results are only comparable with that order.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -64,14 +65,20 @@ def fit_and_score(
     share: float = 0.6,
 ) -> FittedRun:
     """Train on the training split of ``examples`` and score its test split."""
+    return next(fit_and_score_each(examples, num_features, [smoothing], seed, share))
+
+
+def fit_and_score_each(
+    examples: DataFrame, num_features: int, smoothings: Sequence[float], seed: int = 11, share: float = 0.6
+) -> Iterator[FittedRun]:
+    """``fit_and_score`` for each smoothing strength, from one split and one set of sums."""
     split = stored(with_split(examples, "id", seed, share), "split-examples")
-    train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    classes, likelihoods = nb.train(train, num_features, smoothing)
-    scored = nb.predict(classes, likelihoods, test.select("id", "bucket", "weight"), smoothing)
-    truth = test.select("id", "label").distinct()
-    predictions = truth.join(scored, "id").select("id", "label", "prediction", "score")
-    return FittedRun(classes, likelihoods, predictions, split)
+    docs, pair_weights = nb.sums(split.where(F.col("split") == "train"))
+    for smoothing in smoothings:
+        classes, likelihoods = nb.fit(docs, pair_weights, num_features, smoothing)
+        predictions = nb.predict(classes, likelihoods, test, smoothing, keep=["label"])
+        yield FittedRun(classes, likelihoods, predictions, split)
 
 
 def save_model(idf: DataFrame, classes: DataFrame, likelihoods: DataFrame, target: str) -> None:

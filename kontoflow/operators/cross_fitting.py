@@ -52,7 +52,6 @@ def cross_predict(examples: DataFrame, num_features: int, folds: int = 5, smooth
             smoothing,
         )
         rows = examples.where(own(k)).drop("fold")
-        found = rows.select("id", "label").distinct().join(nb.predict(classes, likelihoods, rows.drop("label"), smoothing), "id")
-        return found.join(nb.score_labels(classes, likelihoods, rows, smoothing), "id", "left")
+        return nb.predict(classes, likelihoods, rows, smoothing, keep=["label"], own_score=True)
 
     return reduce(DataFrame.unionByName, map(judged, each))

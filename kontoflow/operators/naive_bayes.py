@@ -14,34 +14,36 @@ The model is two tables: ``classes(label, n_docs, log_prior, log_denom)``
 and ``likelihoods(label, bucket, theta)`` for the pairs seen in training, so
 it grows with the data seen rather than with ``K * V``.
 
-Scoring never crosses every feature row with every class. Because the
-weights are non-negative, a document's score for class ``c`` splits into a
-line in the document's total weight ``W_d``::
-
-    base(c, W_d) = log_prior(c) + (ln l - log_denom(c)) * W_d
-
-plus a sparse gain ``sum_b weight * (ln(w_cb + l) - ln l) >= 0`` over the
-buckets the class has seen. The gains come from an equi-join on the bucket;
-the best base line per document comes from the class table packed into
-arrays of at most ``CLASS_CHUNK`` classes, one row per chunk. Every class of
-every document is thus scored exactly, and the arg-max takes the best of the
-two candidate sets. Scores are compared after rounding to nine decimals so
-that summation order cannot flip a tie; ties go to the least label.
+A document's score for class ``c`` is a line in its total weight ``W_d`` plus
+a sum over the buckets that the class has seen::
+
+    log_prior(c) + (ln l - log_denom(c)) * W_d + sum_b weight * gain(c, b)
+    gain(c, b) = ln(w_cb + l) - ln l
+
+For scoring, the gains of a bucket are laid out as one row with a column per
+class. A document's words meet those rows in an equi-join on the bucket, and
+one aggregation sums the columns of all classes side by side. So the rows
+that are moved and held are as many as the words, not words times classes.
+More than ``CLASS_COLUMNS`` classes are dealt over blocks of columns. Every
+class of every document is scored exactly. Scores are compared after rounding
+to nine decimals so that summation order cannot flip a tie; ties go to the
+least label.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kontoflow.session import stored
 
-#: Classes packed per row when scoring the per-class base lines.
-CLASS_CHUNK = 4096
-#: Copies of each chunk, so that documents meet a large class table in many tasks.
-CHUNK_COPIES = 64
+#: Classes scored side by side, a column each.
+CLASS_COLUMNS = 48
+#: Largest table of gains, in bytes, that is sent to every executor.
+BROADCAST_BYTES = 128 << 20
 
 _SCORE_DIGITS = 9
 
@@ -51,9 +53,14 @@ def train(examples: DataFrame, num_features: int, smoothing: float = 1.0) -> tup
 
     ``examples`` has columns ``id``, ``label``, ``bucket``, ``weight``.
     """
+    return fit(*sums(examples), num_features, smoothing)
+
+
+def sums(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored tables ``docs`` and ``pair_weights`` that ``fit`` makes a model of, whatever its smoothing."""
     pair_weights = examples.where(F.col("bucket").isNotNull()).groupBy("label", "bucket").agg(F.sum("weight").alias("w_cb"))
     docs = examples.groupBy("label").agg(F.count_distinct("id").alias("n_docs"))
-    return fit(docs, pair_weights, num_features, smoothing)
+    return stored(docs, "class-documents"), stored(pair_weights, "class-weights")
 
 
 def fit(docs: DataFrame, pair_weights: DataFrame, num_features: int, smoothing: float = 1.0) -> tuple[DataFrame, DataFrame]:
@@ -91,109 +98,79 @@ def model_rows(classes: DataFrame, likelihoods: DataFrame) -> DataFrame:
     )
 
 
-def _base(log_prior: Column, log_denom: Column, doc_weight: Column, lam: float) -> Column:
-    return log_prior + (F.lit(math.log(lam)) - log_denom) * doc_weight
-
-
-def _best(candidates: DataFrame, id_col: str) -> DataFrame:
-    key = F.struct((-F.round("score", _SCORE_DIGITS)).alias("s"), F.col("label").alias("l"))
-    best = F.min_by(F.struct("label", "score"), key)
-    return candidates.groupBy(id_col).agg(best.alias("_b")).select(
-        id_col, F.col("_b.label").alias("prediction"), F.col("_b.score").alias("score")
-    )
-
-
 def predict(
     classes: DataFrame,
     likelihoods: DataFrame,
     targets: DataFrame,
     smoothing: float = 1.0,
     id_col: str = "id",
+    keep: Sequence[str] = (),
+    own_score: bool = False,
 ) -> DataFrame:
     """Best class and its score for every target document.
 
     ``targets`` has ``id_col``, ``bucket`` and ``weight`` (a NULL bucket for a
-    document without tokens). Returns ``(id, prediction, score)``.
+    document without tokens) and the columns ``keep``, equal in all rows of a
+    document. Returns ``(id, *keep, prediction, score)``. With ``own_score``,
+    ``keep`` holds ``label``, and the score of that label is added, NULL if the
+    model lacks it.
     """
-    lam = float(smoothing)
-    doc_weight = targets.groupBy(id_col).agg(
-        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("W_d")
+    log_l = math.log(smoothing)
+    keys = [id_col, *keep]
+    numbered, n_blocks, width = _numbered(classes)
+    gains = _gain_columns(numbered, likelihoods, width, log_l)
+    rows = targets.select(*keys, "bucket", "weight", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_block") if n_blocks > 1 else F.lit(0).alias("_block"))
+    if gains.count() * width * 8 <= BROADCAST_BYTES:
+        met = rows.repartition(id_col).join(F.broadcast(gains), ["bucket", "_block"], "left")
+    else:
+        # Documents without tokens match nothing; numbers below zero spread them over the tasks.
+        spread = F.coalesce("bucket", -1 - F.pmod(F.hash(id_col), F.lit(1000)))
+        # Rows of one bucket carry the same gains, which compress well until they are summed.
+        met = rows.withColumn("bucket", spread).join(gains, ["bucket", "_block"], "left").repartition(id_col)
+    summed = met.groupBy(*keys, "_block").agg(
+        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("_w"),
+        *[F.coalesce(F.sum(F.col("weight") * F.col(f"g{k}")), F.lit(0.0)).alias(f"s{k}") for k in range(width)],
     )
-    gains = likelihoods.join(classes.select("label", "log_denom"), "label").select(
-        "label",
-        "bucket",
-        (F.col("theta") + F.col("log_denom") - F.lit(math.log(lam))).alias("gain"),
+    lines = numbered.groupBy("_block").agg(
+        F.sort_array(F.collect_list(F.struct("_place", "label", "log_prior", "log_denom"))).alias("_lines")
     )
-    sparse = (
-        targets.where(F.col("bucket").isNotNull())
-        .join(gains, "bucket")
-        .groupBy(id_col, "label")
-        .agg(F.sum(F.col("weight") * F.col("gain")).alias("S"))
-    )
-    line = classes.select("label", "log_prior", "log_denom")
-    from_sparse = (
-        sparse.join(line, "label")
-        .join(doc_weight, id_col)
-        .select(
-            id_col,
-            "label",
-            (_base(F.col("log_prior"), F.col("log_denom"), F.col("W_d"), lam) + F.col("S")).alias("score"),
-        )
+
+    def scored(line: Column, gain: Column) -> Column:
+        score = line["log_prior"] + (F.lit(log_l) - line["log_denom"]) * F.col("_w") + gain
+        return F.struct((-F.round(score, _SCORE_DIGITS)).alias("s"), line["label"].alias("label"), score.alias("score"))
+
+    gained = F.slice(F.array(*[f"s{k}" for k in range(width)]), F.lit(1), F.size("_lines"))
+    scores = summed.join(F.broadcast(lines), "_block").select(*keys, F.zip_with("_lines", gained, scored).alias("_scores"))
+    found = scores.select(*keys, F.array_min("_scores").alias("_best"), *_own(own_score))
+    if n_blocks > 1:
+        found = found.groupBy(*keys).agg(F.min("_best").alias("_best"), *([F.max("own_score").alias("own_score")] if own_score else []))
+    return found.select(
+        *keys, F.col("_best.label").alias("prediction"), F.col("_best.score").alias("score"), *(["own_score"] if own_score else [])
     )
-    from_lines = _best_lines(line, doc_weight, id_col, lam)
-    return _best(from_sparse.unionByName(from_lines), id_col)
 
 
-def _best_lines(line: DataFrame, doc_weight: DataFrame, id_col: str, lam: float) -> DataFrame:
-    """Per document and class chunk, the class whose base line scores highest.
+def _own(wanted: bool) -> list[Column]:
+    own = F.get(F.filter("_scores", lambda c: c["label"] == F.col("label")), F.lit(0))
+    return [own["score"].alias("own_score")] if wanted else []
 
-    Classes are spread over ``ceil(K / CLASS_CHUNK)`` chunks by a hash of the
-    label and packed into one array per chunk. Each document is paired with
-    every chunk number and meets the chunks in an equi-join, so a small model
-    is a one-row broadcast and a huge one a regular shuffle join.
-    """
-    n_chunks = line.select(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(CLASS_CHUNK))).cast("int")
-    ).scalar()
-    packed = (
-        line.withColumn("_chunk", F.pmod(F.hash("label"), n_chunks))
-        .groupBy("_chunk")
-        .agg(F.collect_list(F.struct("label", "log_prior", "log_denom")).alias("_cls"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(CHUNK_COPIES - 1))))
-    )
-    per_chunk = doc_weight.select(
-        id_col,
-        "W_d",
-        F.pmod(F.hash(id_col), F.lit(CHUNK_COPIES)).alias("_copy"),
-        F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk"),
-    )
-    scored = per_chunk.join(packed, ["_chunk", "_copy"])
-    w = F.col("W_d")
-
-    def candidate(c: Column) -> Column:
-        score = _base(c["log_prior"], c["log_denom"], w, lam)
-        return F.struct(score.alias("score"), c["label"].alias("label"))
-
-    def pick(acc: Column, c: Column) -> Column:
-        new = candidate(c)
-        a, b = F.round(new["score"], _SCORE_DIGITS), F.round(acc["score"], _SCORE_DIGITS)
-        better = (a > b) | ((a == b) & (new["label"] < acc["label"]))
-        return F.when(better, new).otherwise(acc)
-
-    best = F.aggregate(F.col("_cls"), candidate(F.element_at("_cls", 1)), pick)
-    return scored.select(id_col, best.alias("_b")).select(
-        id_col, F.col("_b.label").alias("label"), F.col("_b.score").alias("score")
-    )
 
+def _numbered(classes: DataFrame) -> tuple[DataFrame, int, int]:
+    """The classes with their block and place in it, the number of blocks and the places of the fullest."""
+    n_classes = classes.count()
+    n_blocks = max(1, math.ceil(2 * n_classes / CLASS_COLUMNS)) if n_classes > CLASS_COLUMNS else 1
+    place = F.row_number().over(Window.partitionBy("_block").orderBy("label")) - 1
+    blocks = classes.withColumn("_block", F.pmod(F.hash("label"), F.lit(n_blocks)))
+    numbered = stored(blocks.select("label", "log_prior", "log_denom", "_block", place.alias("_place")), "class-columns")
+    width = n_classes if n_blocks == 1 else numbered.agg(F.max("_place") + 1).first()[0]
+    return numbered, n_blocks, max(1, width)
 
-def score_labels(
-    classes: DataFrame, likelihoods: DataFrame, targets: DataFrame, smoothing: float = 1.0
-) -> DataFrame:
-    """``(id, own_score)``: the score of each target's own ``label``, none if the model lacks it."""
-    lam = float(smoothing)
-    seen = targets.join(likelihoods, ["label", "bucket"], "left").join(classes.select("label", "log_prior", "log_denom"), "label")
-    term = F.col("weight") * F.coalesce(F.col("theta"), F.lit(math.log(lam)) - F.col("log_denom"))
-    return seen.groupBy("id").agg((F.first("log_prior") + F.coalesce(F.sum(term), F.lit(0.0))).alias("own_score"))
+
+def _gain_columns(numbered: DataFrame, likelihoods: DataFrame, width: int, log_l: float) -> DataFrame:
+    """One row per bucket and block with the gains of the block's classes as ``g0``, ``g1`` and so on."""
+    gain = F.col("theta") + F.col("log_denom") - F.lit(log_l)
+    pairs = likelihoods.join(F.broadcast(numbered), "label").select("bucket", "_block", "_place", gain.alias("gain"))
+    columns = [F.sum(F.when(F.col("_place") == k, F.col("gain"))).alias(f"g{k}") for k in range(width)]
+    return stored(pairs.repartition("bucket").groupBy("bucket", "_block").agg(*columns), "class-gains")
 
 
 def evaluate(predictions: DataFrame, label_col: str = "label") -> DataFrame:

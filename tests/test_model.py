@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from kontoflow.operators import classifier as clf
 from kontoflow.operators import features as fx
 from kontoflow.operators import naive_bayes as nb
 from kontoflow.operators.ranking import add_position, top_k_per_group
+from kontoflow.session import stored
 
 WIDTH = 10_000
 # Made-up purchases; their terms fall into different buckets at this width.
@@ -110,6 +112,40 @@ def test_predict_equals_brute_force_with_odd_rows(spark):
         assert fast == slow
 
 
+@pytest.mark.parametrize("columns", [48, 4])
+@pytest.mark.parametrize("broadcast", [1 << 20, 0])
+def test_many_classes_are_scored_side_by_side(spark, monkeypatch, columns, broadcast):
+    # Made-up texts of eleven classes; every seventh text has no words, some words are new.
+    monkeypatch.setattr(nb, "CLASS_COLUMNS", columns)
+    monkeypatch.setattr(nb, "BROADCAST_BYTES", broadcast)
+    rows = [(i, f"c{i * i % 29 % 11}", None if i % 7 == 0 else f"w{i % 5} w{i % 13} w{i % 3} n{i}") for i in range(120)]
+    feats, _ = clf.featurized_rows(spark.createDataFrame(rows, "id long, label string, text string"), "id", "text", WIDTH, ["label"])
+    examples = clf.examples_long(feats, "id", F.col("label"), F.lit(True))
+    targets = examples.where("id >= 80")
+    model = nb.train(examples.where("id < 80"), WIDTH, 0.5)
+    scored = nb.predict(*model, targets, 0.5, keep=["label"], own_score=True)
+    found = {r.id: r for r in scored.collect()}
+    assert {i: (r.prediction, round(r.score, 6)) for i, r in found.items()} == {
+        r.id: (r.prediction, round(r.score, 6)) for r in _brute_force(*model, targets, 0.5).collect()
+    }
+    known = {r.label for r in model[0].collect()}
+    for r in found.values():
+        own = _brute_force(model[0].where(F.col("label") == r.label), model[1], targets.where(F.col("id") == r.id), 0.5) if r.id % 10 == 0 else None
+        assert (r.own_score is not None) == (r.label in known)
+        if own is not None and r.label in known:
+            assert round(own.first().score, 6) == round(r.own_score, 6)
+
+
+def test_scoring_moves_words_once_and_not_once_per_class(spark):
+    feats, _ = clf.featurized_rows(_sentences(spark), "id", "text", WIDTH, ["label"])
+    examples = clf.examples_long(feats, "id", F.col("label"), F.lit(True))
+    model = nb.train(examples, WIDTH)
+    targets = stored(examples, "sentences")
+    plan = nb.predict(*model, targets.select("id", "bucket", "weight"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(id") == 1
+    assert "Exchange hashpartitioning(bucket" not in plan
+
+
 def test_model_rows_keep_classes_without_buckets(spark):
     df = spark.createDataFrame([(1, "a", "x"), (2, "b", None)], "id long, label string, text string")
     feats, _ = clf.featurized_rows(df, "id", "text", 10, ["label"])
