@@ -346,10 +346,9 @@ def categorize_ledger_bookings(spark: SparkSession, folder: str) -> DataFrame:
     _, idf, classes, likelihoods = _full_model(df)
     lines = read_table(spark, folder, "ledger_lines")
     expenses = bk.valid_bookings(lines, ("month", "text", "cents")).where(F.col("cents") < 0)
-    tf = fx.term_frequencies(expenses, "text", EXPENSE_WIDTH, [F.col("line_id").alias("id")], keep_empty=True)
+    tf = fx.term_frequencies(expenses, "text", EXPENSE_WIDTH, [F.col("line_id").alias("id"), "month", "cents"], keep_empty=True)
     targets = fx.apply_idf(tf, idf, fx.unseen_bucket_idf(idf))
-    scored = nb.predict(classes, likelihoods, targets.select("id", "bucket", "weight"))
-    labelled = stored(expenses.select(F.col("line_id").alias("id"), "month", "cents").join(scored, "id"), "booking-classes")
+    labelled = stored(nb.predict(classes, likelihoods, targets, keep=["month", "cents"]), "booking-classes")
     totals = labelled.groupBy("month", F.col("prediction").alias("class")).agg(
         F.sum("cents").cast("long").alias("total_cents"), F.count(F.lit(1)).alias("n_bookings")
     )
