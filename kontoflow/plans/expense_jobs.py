@@ -253,13 +253,13 @@ def tune_hash_width(spark: SparkSession, folder: str) -> DataFrame:
 def tune_smoothing(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out accuracy of the expense classifier at each smoothing strength.
 
-    The features do not depend on the smoothing, so they are computed once and
-    stored in the shared work folder for the five fits.
+    Features, split and weight sums do not depend on the smoothing, so they are
+    computed once and stored in the shared work folder for the five fits.
     """
-    examples = stored(_expense_examples(_annotated(spark, folder), EXPENSE_WIDTH), "expense-examples")
+    examples = _expense_examples(_annotated(spark, folder), EXPENSE_WIDTH)
+    runs = clf.fit_and_score_each(examples, EXPENSE_WIDTH, TUNING_SMOOTHING, SPLIT_SEED, TRAIN_SHARE)
     parts = []
-    for lam in TUNING_SMOOTHING:
-        run = clf.fit_and_score(examples, EXPENSE_WIDTH, lam, SPLIT_SEED, TRAIN_SHARE)
+    for lam, run in zip(TUNING_SMOOTHING, runs):
         row = clf.accuracy_row(run)
         parts.append(row.select(F.lit(lam).cast("double").alias("smoothing"), "n_test", "n_correct", "accuracy"))
     out = parts[0]
