@@ -52,6 +52,7 @@ def cross_predict(examples: DataFrame, num_features: int, folds: int = 5, smooth
             smoothing,
         )
         rows = examples.where(own(k)).drop("fold")
-        return nb.predict(classes, likelihoods, rows, smoothing, keep=["label"], own_score=True)
+        # Stored, since a union of unfinished folds would hold the sums of all of them in each task.
+        return stored(nb.predict(classes, likelihoods, rows, smoothing, keep=["label"], own_score=True), "fold-predictions")
 
     return reduce(DataFrame.unionByName, map(judged, each))
