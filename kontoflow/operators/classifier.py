@@ -72,7 +72,12 @@ def fit_and_score_each(
     examples: DataFrame, num_features: int, smoothings: Sequence[float], seed: int = 11, share: float = 0.6
 ) -> Iterator[FittedRun]:
     """``fit_and_score`` for each smoothing strength, from one split and one set of sums."""
-    split = stored(with_split(examples, "id", seed, share), "split-examples")
+    return score_split(with_split(examples, "id", seed, share), num_features, smoothings)
+
+
+def score_split(examples: DataFrame, num_features: int, smoothings: Sequence[float] = (1.0,)) -> Iterator[FittedRun]:
+    """Train on the ``examples`` whose ``split`` is 'train' and score those where it is 'test'."""
+    split = stored(examples, "split-examples")
     test = split.where(F.col("split") == "test").drop("split")
     docs, pair_weights = nb.sums(split.where(F.col("split") == "train"))
     for smoothing in smoothings:

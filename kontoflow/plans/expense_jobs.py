@@ -428,16 +428,16 @@ def _random_split_row(examples: DataFrame, num_features: int, name: str) -> Data
     The sampled split depends on how the ids are partitioned, which is why
     the other jobs use the hash split; this job shows the difference.
     """
-    ids = examples.select("id").distinct()
-    train_ids, test_ids = ids.randomSplit([TRAIN_SHARE, 1 - TRAIN_SHARE], seed=SPLIT_SEED)
-    train = examples.join(train_ids, "id", "left_semi")
-    test = examples.join(test_ids, "id", "left_semi")
-    classes, likelihoods = nb.train(train, num_features, 1.0)
-    scored = nb.predict(classes, likelihoods, test.select("id", "bucket", "weight"))
-    truth = test.select("id", "label").distinct()
-    result = nb.evaluate(truth.join(scored, "id"))
+    examples = stored(examples, "examples")
+    train_ids, _ = examples.select("id").distinct().randomSplit([TRAIN_SHARE, 1 - TRAIN_SHARE], seed=SPLIT_SEED)
+    train_ids = stored(train_ids, "training-ids")
+    split = F.when(F.col("_train"), "train").otherwise("test").alias("split")
+    marked = examples.where(F.col("id").isNotNull()).join(train_ids.withColumn("_train", F.lit(True)), "id", "left")
+    run = next(clf.score_split(marked.select("id", "label", "bucket", "weight", split), num_features))
     n_train = train_ids.select(F.count(F.lit(1))).scalar()
-    return result.select(F.lit(name).alias("classifier"), n_train.alias("n_train"), "n_test", "n_correct", "accuracy")
+    return nb.evaluate(run.predictions).select(
+        F.lit(name).alias("classifier"), n_train.alias("n_train"), "n_test", "n_correct", "accuracy"
+    )
 
 
 def reference_random_split_accuracy(spark: SparkSession, folder: str) -> DataFrame:
