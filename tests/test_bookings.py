@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from kontoflow import session
 from kontoflow.operators import bookings as bk
 from kontoflow.operators import ledger_reports as rep
 from kontoflow.session import read_table
@@ -30,3 +33,12 @@ def test_delivered_once_keeps_one_row_per_identity_and_occurrence(spark, odd_tab
     total_copies = kept.groupBy().sum("n_copies").first()[0]
     n_bookings = bk.valid_bookings(lines, _COLUMNS).count()
     assert total_copies == n_bookings
+
+
+def test_more_lines_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 5)
+    rows = [(k, 1, "f", k, dt.datetime(2016, 1, 5), f"01.01.2016;Laden {k};;-0,01") for k in range(98)]  # made-up bookings
+    lines = spark.createDataFrame(rows, "line_id long, account_id long, export_name string, line_no int, exported_at timestamp, line string")
+    kept = rep.delivered_once(bk.valid_bookings(lines, _COLUMNS, cluster_by=rep.BOOKING_IDENTITY))
+    assert kept.rdd.getNumPartitions() == 20
+    assert kept.count() == 98
