@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kontoflow.operators.bookings import quarantined_lines, valid_bookings
 from kontoflow.operators.ledger_reports import BOOKING_IDENTITY, delivered_once
+from kontoflow.session import tasks_for
 
 IDENTITY = (*BOOKING_IDENTITY, "occurrence")
 _DELIVERED = ("account_id", "export_name", "line_no", "exported_at", "booked", "text", "cents")
@@ -45,6 +46,7 @@ def _finished(spark: SparkSession, table: str, name: str) -> DataFrame:
 def merged_bookings(spark: SparkSession, table: str) -> DataFrame:
     """The table's bookings, each from its first delivery by export time, then file name."""
     rows = _finished(spark, table, "bookings")
+    rows = rows.repartition(tasks_for(rows), *IDENTITY)
     own = [c for c in rows.columns if c not in IDENTITY]
     first = F.min_by(F.struct(*own), F.struct("exported_at", "export_name", "line_id"))
     return rows.groupBy(*IDENTITY).agg(first.alias("_first")).select(*IDENTITY, "_first.*")

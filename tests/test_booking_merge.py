@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from kontoflow import session
 from kontoflow.operators.booking_merge import merge_exports, merged_bookings, rejected_lines
 from kontoflow.session import read_table
 
@@ -27,3 +28,10 @@ def test_parts_in_any_order_equal_all_at_once(spark, odd_tables, tmp_path):
     assert _sorted(merge_exports(lines, table)) == whole == _sorted(merged_bookings(spark, table))
     reasons = {r["reason"] for r in rejected_lines(spark, table).select("reason").distinct().collect()}
     assert reasons and reasons <= {"blank", "short", "date", "amount"}
+
+
+def test_a_larger_table_is_read_by_more_tasks(spark, odd_tables, tmp_path, monkeypatch):
+    table = str(tmp_path / "table")
+    held = merge_exports(read_table(spark, odd_tables, "ledger_lines"), table).count()
+    monkeypatch.setattr(session, "ROWS_PER_TASK", held // 20)
+    assert merged_bookings(spark, table).rdd.getNumPartitions() >= 20
