@@ -328,6 +328,9 @@ def recurring_payments(bookings: DataFrame, min_months: int = 3) -> DataFrame:
     monthly = bookings.where(F.col("cents") < 0).groupBy(
         "account_id", normalized_word(F.col("text")).alias("merchant"), "cents", month_start(F.col("booked")).alias("month")
     ).agg(F.count(F.lit(1)).alias("n"))
+    # Most payments are made in too few months for any run, so they are not grouped further.
+    months = F.count(F.lit(1)).over(Window.partitionBy(*payment))
+    monthly = monthly.withColumn("_months", months).where(F.col("_months") >= min_months).drop("_months")
     # Months of one unbroken run differ from their row number by the same amount.
     run = _month_number(F.col("month")) - F.row_number().over(Window.partitionBy(*payment).orderBy("month"))
     series = monthly.withColumn("_run", run).groupBy(*payment, "_run").agg(

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+import pytest
+
+from kontoflow import session
 from kontoflow.operators import ledger_reports as rep
 from kontoflow.plans import ledger_jobs
 
@@ -37,3 +41,14 @@ def test_report_reads_files_with_any_line_end(spark, tmp_path):
     assert sorted(map(tuple, report.collect())) == [
         ("category", 1, "Shop", -300), ("category", 2, "Bank", 200), ("month", 1, "2020-02-01", -100),
     ]
+
+
+@pytest.mark.parametrize("job", [ledger_jobs.recurring_payments])
+def test_bookings_of_a_larger_ledger_are_dealt_over_more_tasks(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 5)
+    schema = "line_id long, account_id long, export_name string, line_no int, exported_at timestamp, line string"
+    rows = [(k, 1, "f", k, dt.datetime(2016, 1, 5), f"01.01.2016;Laden {k};;-0,01") for k in range(98)]
+    for name in ("ledger_lines", "legacy_ledger_lines", "moved_ledger_lines"):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    plan = job(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[.*\], 20\b", plan)
