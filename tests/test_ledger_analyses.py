@@ -43,7 +43,7 @@ def test_report_reads_files_with_any_line_end(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("job", [ledger_jobs.recurring_payments, ledger_jobs.account_category_month_budget])
+@pytest.mark.parametrize("job", [ledger_jobs.recurring_payments, ledger_jobs.account_category_month_budget, ledger_jobs.legacy_booking_matches])
 def test_bookings_of_a_larger_ledger_are_dealt_over_more_tasks(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 5)
     schema = "line_id long, account_id long, export_name string, line_no int, exported_at timestamp, line string"
