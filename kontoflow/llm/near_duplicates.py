@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kontoflow.llm.components import connected_components
+from kontoflow.llm.words import Words, split_words, text_blocks
 from kontoflow.session import stored
 
 ROWS, BANDS = 5, 30
@@ -64,6 +65,20 @@ class _WordHashes(dict):
 _WORDS = _WordHashes()
 
 
+def _runs(ids: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each ``size`` neighbouring words."""
+    h = np.full(len(ids) - size + 1, size, np.uint64)
+    for k in range(size):
+        h = _mix(h + ids[k : len(ids) - size + 1 + k])
+    return h
+
+
+def _distinct(h: np.ndarray) -> np.ndarray:
+    """Sorted distinct values of a non-empty array; on short arrays several times faster than ``np.unique``."""
+    h = np.sort(h)
+    return h[np.concatenate(([True], h[1:] != h[:-1]))]
+
+
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``size`` words, A-Z folded.
 
@@ -73,26 +88,42 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     if not words:
         return np.empty(0, np.uint64)
     ids = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
-    run = min(size, len(ids))
-    h = np.full(len(ids) - run + 1, run, np.uint64)
-    for k in range(run):
-        h = _mix(h + ids[k : len(ids) - run + 1 + k])
-    return np.unique(h)
+    return _distinct(_runs(ids, min(size, len(ids))))
+
+
+def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
+    """The ``shingle_set`` of each text of a block."""
+    bare = [w.strip().lower() for w in words.distinct]
+    ids = np.fromiter(map(xxhash.xxh3_64_intdigest, bare), np.uint64, len(bare))[words.ids]
+    visible = np.fromiter(map(bool, bare), bool, len(bare))[words.ids]
+    bounds = np.concatenate(([0], np.cumsum(visible)))[words.bounds].tolist()
+    ids = ids[visible]
+    runs = _runs(ids, size) if len(ids) >= size else ids
+    for start, end in zip(bounds, bounds[1:]):
+        if end - start >= size:
+            yield _distinct(runs[start : end - size + 1])
+        else:
+            yield _runs(ids[start:end], end - start) if end > start else np.empty(0, np.uint64)
 
 
-def registers(shingles: np.ndarray) -> np.ndarray:
-    """SetSketch registers of a non-empty set; those of a union are the element-wise maximum."""
+def least_hashes(shingles: np.ndarray) -> np.ndarray:
+    """The smallest hash of a non-empty set under each hash function."""
     least = np.full(len(_MULTIPLIERS), np.iinfo(np.uint64).max)
     for i in range(0, len(shingles), 1024):
-        least = np.minimum(least, (shingles[i : i + 1024, None] * _MULTIPLIERS).min(0))
+        least = np.minimum(least, (_MULTIPLIERS[:, None] * shingles[i : i + 1024]).min(1))
+    return least
+
+
+def registers(least: np.ndarray) -> np.ndarray:
+    """SetSketch registers from smallest hashes; those of a union are the element-wise maximum."""
     exponential = -np.log1p(-(least / 2.0**64).clip(2.0**-64, 1 - 2.0**-53)) / RATE
     return np.floor(1 - np.log(exponential) / math.log(BASE)).clip(0, 65535).astype(np.uint16)
 
 
-def band_keys(sketch: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band of registers."""
+def band_keys(sketches: np.ndarray) -> np.ndarray:
+    """One 64-bit key per band of registers, for each row of registers."""
     key = np.arange(BANDS, dtype=np.uint64)
-    for column in sketch.reshape(BANDS, ROWS).T.astype(np.uint64):
+    for column in np.moveaxis(sketches.reshape(-1, BANDS, ROWS), 2, 0).astype(np.uint64):
         key = _mix(key * np.uint64(65536) + column)
     return key.view(np.int64)
 
@@ -115,20 +146,23 @@ def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b
     return j[np.arange(len(j)), best]
 
 
-def sketch_texts(texts: pd.Series, shingle_words: int) -> pd.DataFrame:
-    """Set size and digest, registers and band keys of each text; nulls where a text has no words."""
-    rows = []
-    for text in texts:
-        shingles = shingle_set(text, shingle_words)
+def sketch_words(words: Words, shingle_words: int) -> pd.DataFrame:
+    """Set size and digest, registers and band keys of each text of a block; nulls where a text has no words."""
+    sizes, digests, least = [], [], []
+    for shingles in shingle_sets(words, shingle_words):
+        sizes.append(len(shingles))
+        digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
         if len(shingles):
-            sketch = registers(shingles)
-            rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), sketch.tobytes(), band_keys(sketch)))
-        else:
-            rows.append((0, None, None, None))
-    return pd.DataFrame(rows, columns=["n_shingles", "digest", "registers", "bands"], index=texts.index)
+            least.append(least_hashes(shingles))
+    sketches = registers(np.array(least, np.uint64).reshape(-1, ROWS * BANDS))
+    rows = zip(map(bytes, sketches), band_keys(sketches))
+    known = [next(rows) if n else (None, None) for n in sizes]
+    return pd.DataFrame(
+        {"n_shingles": sizes, "digest": digests, "registers": [k[0] for k in known], "bands": [k[1] for k in known]}
+    )
 
 
-#: Spark types of what ``sketch_texts`` returns.
+#: Spark types of what ``sketch_words`` returns.
 SKETCH = "n_shingles long, digest binary, registers binary, bands array<long>"
 
 
@@ -137,7 +171,9 @@ def sketch_documents(docs: DataFrame, doc_id: str, text: str, shingle_words: int
 
     def sketch(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            yield pd.concat([part[["_doc", "_content"]], sketch_texts(part["_text"], shingle_words)], axis=1)
+            for texts in text_blocks(part["_text"]):
+                found = sketch_words(split_words(texts), shingle_words).set_index(texts.index)
+                yield pd.concat([part.loc[texts.index, ["_doc", "_content"]], found], axis=1)
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.select(

@@ -21,8 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kontoflow.llm.near_duplicates import SKETCH, likely_groups, sketch_texts
-from kontoflow.llm.token_counts import load_counter
+from kontoflow.llm.near_duplicates import SKETCH, likely_groups, sketch_words
+from kontoflow.llm.token_counts import load_block_counter
+from kontoflow.llm.words import split_words, text_blocks
 from kontoflow.session import stored
 
 #: Documents that are packed together.
@@ -149,10 +150,12 @@ def pack_texts(
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def measure(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        count = load_counter(definition.value)
+        count = load_block_counter(definition.value)
         for part in parts:
-            sizes = part["text"].map(count).astype("int64").rename("size")
-            yield pd.concat([part[["doc", "source", "content"]], sizes, sketch_texts(part["text"], 5)], axis=1)
+            for texts in text_blocks(part["text"]):
+                words = split_words(texts)
+                found = sketch_words(words, 5).assign(size=count(texts, words)).set_index(texts.index)
+                yield pd.concat([part.loc[texts.index, ["doc", "source", "content"]], found], axis=1)
 
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(

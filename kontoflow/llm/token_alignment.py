@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kontoflow.llm.fragments import Closed, Fragment, Tokens, close
-from kontoflow.llm.token_counts import load_tokenizer
+from kontoflow.llm.token_counts import byte_alphabet, load_tokenizer
 from kontoflow.session import stored
 
 #: Characters of a range, and texts longer than this are cut into ranges.
@@ -51,17 +51,6 @@ RESULT = "exact boolean, n_a long, n_b long, n_groups long, groups string, pairs
 SPACE = "▁"
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """Byte of each character in which byte-level vocabularies spell their tokens.
-
-    Printable Latin-1 characters stand for themselves, the other bytes for the
-    characters from U+0100 on.
-    """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 class PieceAligner:
     """Encodes text with a byte-level and a sentence-piece tokenizer and aligns the tokens."""
 
@@ -71,7 +60,7 @@ class PieceAligner:
         self.a = load_tokenizer(definition)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=model)
-        alphabet = _byte_alphabet()
+        alphabet = byte_alphabet()
         self.bytes_a = {i: bytes(alphabet.get(c, 0) for c in t) for t, i in self.a.get_vocab().items()}
         spelled = [(i, self.b.id_to_piece(i)) for i in range(self.b.vocab_size())]
         if any(re.search(f"[^{SPACE}]{SPACE}|\n|{LETTER}{MARK}", p) for i, p in spelled if not self.b.is_control(i)):

@@ -17,17 +17,45 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kontoflow.llm.words import Words
+
 CHUNK_CHARS = 30_000
 OVERLAP_CHARS = 500
 #: Pieces a worker process learns before it forgets those it no longer meets.
 CACHE_PIECES = 500_000
+#: What ``words`` cuts texts at, and letters that surely end a pre-token before a punctuation mark.
+WHITE = frozenset(" \t\n\v\f\r")
+LETTERS = frozenset(c for c in map(chr, range(256)) if c.isalpha())
+#: Text that is surely one pre-token.
+LONE_WORD = re.compile(f" ?[{''.join(sorted(LETTERS))}]+")
+
+
+def byte_alphabet() -> dict[str, int]:
+    """Byte of each character in which byte-level vocabularies spell their tokens.
+
+    Printable Latin-1 characters stand for themselves, the other bytes for the
+    characters from U+0100 on.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
+_SPELLED = {b: c for c, b in byte_alphabet().items()}
+
+
+def byte_spelling(text: str) -> str:
+    """Text as byte-level vocabularies spell it."""
+    return text.encode().decode("latin-1").translate(_SPELLED)
 
 
 def _starts(encoding, offset: int) -> dict[int, int]:
@@ -86,39 +114,88 @@ class WordCounts:
     that follows a visible character, so a text's count is the sum over the
     pieces between such places. When the known pieces grow too many, those not
     met since the last time are forgotten, so common words are encoded once.
+    A word of letters is a single pre-token, so it goes straight to the model.
     """
 
     pieces = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 
     def __init__(self, tokenizer, size: int = CACHE_PIECES) -> None:
         self.tokenizer = tokenizer
+        self.model = tokenizer.model
+        # An added token of letters alone could lie within a word.
+        whole = not any(t.content.isalpha() for t in tokenizer.get_added_tokens_decoder().values())
+        self.letters = LONE_WORD if whole else None
         self.size = size
         self.recent: dict[str, int] = {}
         self.older: dict[str, int] = {}
 
     def __call__(self, text: str) -> int:
-        parts = self.pieces.findall(text)
+        return sum(self.each(self.pieces.findall(text)))
+
+    def each(self, parts: list[str]) -> Iterator[int]:
+        """The count of each piece."""
         if len(self.recent) > self.size:
             self.recent, self.older = {}, self.recent
         missing = set(parts).difference(self.recent)
         new = list(missing.difference(self.older))
         self.recent.update((p, self.older[p]) for p in missing.difference(new))
-        self.recent.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return sum(map(self.recent.__getitem__, parts))
+        lone = list(filter(self.letters.fullmatch, new)) if self.letters else []
+        others = list(set(new).difference(lone))
+        self.recent.update(zip(lone, map(len, map(self.model.tokenize, map(byte_spelling, lone)))))
+        self.recent.update(zip(others, map(len, self.tokenizer.encode_batch_fast(others, add_special_tokens=False))))
+        return map(self.recent.__getitem__, parts)
 
 
-def text_counter(tokenizer) -> Callable[[str], int]:
-    """A function that counts the tokens of one text of any length."""
+class BlockCounts:
+    """Token counts of blocks of texts that are split into words already.
+
+    A byte-level tokenizer ends a pre-token between a letter and a punctuation
+    mark, so a word is looked up without the marks at its end, and those apart.
+    Texts in which words cannot be told apart safely are counted one by one:
+    those with other than ASCII white space before ASCII white space, and those
+    with a word as long as a chunk.
+    """
+
+    def __init__(self, tokenizer) -> None:
+        self.one = text_counter(tokenizer)
+        self.words = WordCounts(tokenizer) if splits_at_spaces(tokenizer) else None
+        special = "".join(t.content for t in tokenizer.get_added_tokens_decoder().values())
+        self.marks = "".join(c for c in string.punctuation if c not in special)
+
+    def __call__(self, texts: pd.Series, words: Words) -> np.ndarray:
+        if self.words is None:
+            return np.fromiter(map(self.one, texts), np.int64, len(texts))
+        spelled = [w.decode() for w in words.distinct]
+        unsafe = [len(w) > CHUNK_CHARS or w[-1].isspace() and not WHITE.issuperset(w) for w in spelled]
+        spelled = ["" if u else w for u, w in zip(unsafe, spelled)]
+        stems = [w.rstrip(self.marks) for w in spelled]
+        stems = [s if s and s[-1] in LETTERS else w for s, w in zip(stems, spelled)]
+        marks = [w[len(s) :] for s, w in zip(stems, spelled)]
+        counts = np.fromiter(self.words.each(stems), np.int64, len(stems))
+        counts += np.fromiter(self.words.each(marks), np.int64, len(marks))
+        total = lambda values: np.diff(np.concatenate(([0], np.cumsum(values[words.ids])))[words.bounds])
+        found = total(counts)
+        for k in np.flatnonzero(total(np.array(unsafe, np.int64))):
+            found[k] = self.one(texts.iloc[k])
+        return found
+
+
+def splits_at_spaces(tokenizer) -> bool:
+    """Whether a tokenizer surely ends a pre-token before white space that follows a visible character."""
     parts = json.loads(tokenizer.to_str())
     splitter = parts["pre_tokenizer"] or {}
-    by_word = (
+    return bool(
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex")
         and not splitter.get("add_prefix_space")
         and not parts["normalizer"]
         and not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"] for t in parts["added_tokens"])
     )
-    short = WordCounts(tokenizer) if by_word else lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+
+
+def text_counter(tokenizer) -> Callable[[str], int]:
+    """A function that counts the tokens of one text of any length."""
+    short = WordCounts(tokenizer) if splits_at_spaces(tokenizer) else lambda text: len(tokenizer.encode(text, add_special_tokens=False))
     return lambda text: count_long(tokenizer, text) if len(text) > CHUNK_CHARS else short(text)
 
 
@@ -140,6 +217,12 @@ def load_counter(definition: str) -> Callable[[str], int]:
     return text_counter(load_tokenizer(definition))
 
 
+@lru_cache(maxsize=4)
+def load_block_counter(definition: str) -> BlockCounts:
+    """The block counter of a JSON definition, with the words it has seen so far."""
+    return BlockCounts(load_tokenizer(definition))
+
+
 def default_tokenizer() -> str:
     """Path of the 50k byte-level BPE in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
