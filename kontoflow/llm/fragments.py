@@ -12,6 +12,7 @@ and joined as a tree.
 from __future__ import annotations
 
 from array import array
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 #: Tokens of one side as (end byte in the text, id).
@@ -57,29 +58,30 @@ class Closed:
         )
 
 
+def match(ids_a: Sequence[int], ends_a: Sequence[int], ids_b: Sequence[int], ends_b: Sequence[int]) -> tuple[int, int, int, str, bytes]:
+    """The fields of ``Closed``, with one text of groups, for two token runs that cover the same bytes from end to end."""
+    groups, links = [], []
+    i = k = first_a = first_b = 0
+    while i < len(ids_a):
+        links.append(ids_a[i] << 32 | ids_b[k])
+        end_a, end_b = ends_a[i], ends_b[k]
+        if end_a <= end_b:
+            i += 1
+        if end_b <= end_a:
+            k += 1
+        if end_a == end_b:
+            groups.append(f"{','.join(map(str, ids_a[first_a:i]))}|{','.join(map(str, ids_b[first_b:k]))}")
+            first_a, first_b = i, k
+    return len(ids_a), len(ids_b), len(groups), ";".join(groups), array("q", links).tobytes()
+
+
 def close(a: Tokens, b: Tokens) -> Closed:
     """The groups of two token runs that cover the same bytes from end to end."""
     if not a:
         return Closed()
-    groups, links, last = [], [], a[-1][0]
-    rest_a, rest_b = iter(a), iter(b)
-    (end_a, id_a), (end_b, id_b) = next(rest_a), next(rest_b)
-    side_a, side_b = str(id_a), str(id_b)
-    while True:
-        links.append(id_a << 32 | id_b)
-        if end_a < end_b:
-            end_a, id_a = next(rest_a)
-            side_a += f",{id_a}"
-        elif end_b < end_a:
-            end_b, id_b = next(rest_b)
-            side_b += f",{id_b}"
-        else:
-            groups.append(f"{side_a}|{side_b}")
-            if end_a == last:
-                break
-            (end_a, id_a), (end_b, id_b) = next(rest_a), next(rest_b)
-            side_a, side_b = str(id_a), str(id_b)
-    return Closed(len(a), len(b), len(groups), [";".join(groups)], array("q", links).tobytes())
+    (ends_a, ids_a), (ends_b, ids_b) = zip(*a), zip(*b)
+    n_a, n_b, n_groups, groups, links = match(ids_a, ends_a, ids_b, ends_b)
+    return Closed(n_a, n_b, n_groups, [groups], links)
 
 
 def _close_all(groups: list[tuple[Tokens, Tokens]]) -> Closed:

@@ -15,9 +15,11 @@ jobs, sixteen at a time.
 
 from __future__ import annotations
 
+import gc
 import pickle
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache, reduce
 from itertools import accumulate, islice
 
@@ -26,8 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kontoflow.llm.fragments import Closed, Fragment, Tokens, close
-from kontoflow.llm.token_counts import byte_alphabet, load_tokenizer
+from kontoflow.llm.fragments import Closed, Fragment, Tokens, match
+from kontoflow.llm.token_counts import byte_alphabet, byte_spelling, load_tokenizer, lone_words
 from kontoflow.session import stored
 
 #: Characters of a range, and texts longer than this are cut into ranges.
@@ -59,6 +61,7 @@ class PieceAligner:
 
         self.a = load_tokenizer(definition)
         self.a.encode_special_tokens = True
+        self.model_a, self.lone = self.a.model, lone_words(self.a)
         self.b = SentencePieceProcessor(model_proto=model)
         alphabet = byte_alphabet()
         self.bytes_a = {i: bytes(alphabet.get(c, 0) for c in t) for t, i in self.a.get_vocab().items()}
@@ -73,7 +76,10 @@ class PieceAligner:
         self.older: dict[str, tuple] = {}
 
     def encode_a(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        found = {t: [k.id for k in self.model_a.tokenize(byte_spelling(t))] for t in filter(self.lone.fullmatch, texts)}
+        others = [t for t in texts if t not in found]
+        found.update(zip(others, (e.ids for e in self.a.encode_batch_fast(others, add_special_tokens=False))))
+        return [found[t] for t in texts]
 
     def encode_b(self, texts: list[str]) -> list[list[int]]:
         """Tokens of pieces as inside a text.
@@ -91,11 +97,10 @@ class PieceAligner:
         return b"".join(parts) == text.encode(), list(zip(ends, ids))
 
     def _align(self, piece: str, a: list[int], b: list[int]) -> tuple[int, int, int, str, bytes] | None:
-        (same_a, x), (same_b, y) = self.tokens(a, self.bytes_a, 0, piece), self.tokens(b, self.bytes_b, 0, piece)
-        if not (same_a and same_b):
+        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
+        if not b"".join(parts_a) == b"".join(parts_b) == piece.encode():
             return None
-        found = close(x, y)
-        return found.n_a, found.n_b, found.n_groups, found.groups[0], found.links
+        return match(a, list(accumulate(map(len, parts_a))), b, list(accumulate(map(len, parts_b))))
 
     def align(self, text: str) -> Closed | None:
         """All pieces of a text together; None if the tokens of either side do not spell it."""
@@ -120,6 +125,21 @@ def load_aligner(definition: str, model: bytes) -> PieceAligner:
     return PieceAligner(definition, model)
 
 
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Pause Python's search for reference cycles, which is slow among many small objects.
+
+    For work that makes no cycles: its objects are freed as usual.
+    """
+    active = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if active:
+            gc.enable()
+
+
 def _result(found: Closed | None) -> tuple:
     if found is None or not found.n_a:
         return found is not None, 0, 0, 0, "", [], []
@@ -242,7 +262,8 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, piece_file: str, doc_id:
         for batch in parts:
             for k in range(0, len(batch), RESULT_ROWS):
                 part = batch.iloc[k : k + RESULT_ROWS]
-                found = [_result(aligner().align(" " + t if t else "")) for t in part["text"]]
+                with no_cycle_search():
+                    found = [_result(aligner().align(" " + t if t else "")) for t in part["text"]]
                 yield pd.concat([part[["doc"]], _frame(found, part.index)], axis=1)
 
     rows = docs.select(F.col(doc_id).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))

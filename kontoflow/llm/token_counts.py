@@ -35,8 +35,6 @@ CACHE_PIECES = 500_000
 #: What ``words`` cuts texts at, and letters that surely end a pre-token before a punctuation mark.
 WHITE = frozenset(" \t\n\v\f\r")
 LETTERS = frozenset(c for c in map(chr, range(256)) if c.isalpha())
-#: Text that is surely one pre-token.
-LONE_WORD = re.compile(f" ?[{''.join(sorted(LETTERS))}]+")
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -121,10 +119,7 @@ class WordCounts:
 
     def __init__(self, tokenizer, size: int = CACHE_PIECES) -> None:
         self.tokenizer = tokenizer
-        self.model = tokenizer.model
-        # An added token of letters alone could lie within a word.
-        whole = not any(t.content.isalpha() for t in tokenizer.get_added_tokens_decoder().values())
-        self.letters = LONE_WORD if whole else None
+        self.model, self.lone = tokenizer.model, lone_words(tokenizer)
         self.size = size
         self.recent: dict[str, int] = {}
         self.older: dict[str, int] = {}
@@ -139,7 +134,7 @@ class WordCounts:
         missing = set(parts).difference(self.recent)
         new = list(missing.difference(self.older))
         self.recent.update((p, self.older[p]) for p in missing.difference(new))
-        lone = list(filter(self.letters.fullmatch, new)) if self.letters else []
+        lone = list(filter(self.lone.fullmatch, new))
         others = list(set(new).difference(lone))
         self.recent.update(zip(lone, map(len, map(self.model.tokenize, map(byte_spelling, lone)))))
         self.recent.update(zip(others, map(len, self.tokenizer.encode_batch_fast(others, add_special_tokens=False))))
@@ -193,6 +188,12 @@ def splits_at_spaces(tokenizer) -> bool:
     )
 
 
+def lone_words(tokenizer) -> re.Pattern:
+    """What matches a text that is surely one pre-token, so that the tokenizer's model alone can encode it."""
+    added = any(t.content.isalpha() for t in tokenizer.get_added_tokens_decoder().values())  # may lie within a word
+    return re.compile("(?!)" if added or not splits_at_spaces(tokenizer) else f" ?[{''.join(sorted(LETTERS))}]+")
+
+
 def text_counter(tokenizer) -> Callable[[str], int]:
     """A function that counts the tokens of one text of any length."""
     short = WordCounts(tokenizer) if splits_at_spaces(tokenizer) else lambda text: len(tokenizer.encode(text, add_special_tokens=False))

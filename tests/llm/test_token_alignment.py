@@ -82,6 +82,14 @@ def test_alignment_equals_whole_text_encoding(spark, aligner, monkeypatch, range
         assert got == (True, n_a, n_b, len(groups), ";".join(groups), sum(links.values()), best, total), texts[r.id]
 
 
+@needs_tokenizers
+def test_words_of_letters_need_the_model_alone(aligner):
+    words = [" the", "Grüße", " internationalisation", "a"]
+    others = [" x86", "don't", "\nthe", " 中文", "a b", "<|endoftext|>"]
+    assert [w for w in words + others if aligner.lone.fullmatch(w)] == words
+    assert aligner.encode_a(words + others + words) == [aligner.a.encode(w, add_special_tokens=False).ids for w in words + others + words]
+
+
 @needs_tokenizers
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
