Find bookings with one match on each export line

Symptom: standing_payment_changes spent most of its CPU time reading export lines, not grouping payments.
Evidence: Of 70 CPU seconds over ten times sf0.1, 64 went to the stage that parses lines. Its filter on bookings split each line anew for every condition, up to 20 times.
Fix: A booking is now found by one match on the line, before it is split. The first word of a text is taken in one step instead of after cleaning the whole text.
Effect: at 1 GB of input CPU 1464 -> 430 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 114 -> 23 s, peak JVM execution memory of a task 282 -> 282 MB; at 6 GB of input CPU 6787 -> 1841 s, shuffle 4.34 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.39 GB, longest task 200 -> 45 s, peak JVM execution memory of a task 417 -> 417 MB; with hot keys, at 1 GB of input CPU 1450 -> 540 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 160 -> 30 s, peak JVM execution memory of a task 282 -> 282 MB.

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 #: A booking line is split at every ';' with no quoting.
 FIELD_SEPARATOR = ";"
 
-_DDMMYYYY = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z"
-_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+_DDMMYYYY = r"(?:0[1-9]|[12][0-9]|3[01])\.(?:0[1-9]|1[0-2])\.[0-9]{4}"
+# An optional sign and digits, with commas anywhere among them.
+_COMMA_AMOUNT = r"^,*+(?:[+-],*+)?[0-9][0-9,]*+\z"
 # Java's \s: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
 
@@ -32,10 +33,16 @@ def field(fields: Column, index: int) -> Column:
 
 def is_ddmmyyyy(s: Column) -> Column:
     """True when ``s`` is dd.MM.yyyy with day 01-31 and month 01-12, nothing else."""
-    day = F.substring(s, 1, 2).cast("int")
-    month = F.substring(s, 4, 2).cast("int")
-    shape = F.coalesce(s.rlike(_DDMMYYYY), F.lit(False))
-    return shape & F.when(shape, day.between(1, 31) & month.between(1, 12)).otherwise(False)
+    return F.coalesce(s.rlike(rf"^{_DDMMYYYY}\z"), F.lit(False))
+
+
+def dated_amount(line: Column) -> Column:
+    """Field 3 of a line that has one and starts with a dd.MM.yyyy date, else ''.
+
+    One match on the line itself, so a filter on bookings can run before the
+    line is split.
+    """
+    return F.regexp_extract(line, rf"^{_DDMMYYYY};[^;]*+;[^;]*+;([^;]*+)", 1)
 
 
 def parse_ddmmyyyy(s: Column) -> Column:
@@ -63,9 +70,8 @@ def comma_cents(amount: Column) -> Column:
     '12,3' is 123, '12' is 12, '+5,00' is 500. Anything else ('1.234,56',
     '12,50 EUR', ' 5,00', '') gives NULL. Values are 64-bit, never wrapped.
     """
-    digits = F.regexp_replace(amount, ",", "")
-    ok = F.coalesce(digits.rlike(_SIGNED_DIGITS), F.lit(False))
-    return F.when(ok, digits.try_cast("long"))
+    readable = F.regexp_extract(amount, _COMMA_AMOUNT, 0)  # '' when it is not
+    return F.replace(readable, F.lit(","), F.lit("")).try_cast("long")
 
 
 def first_word(text: Column) -> Column:
@@ -73,8 +79,8 @@ def first_word(text: Column) -> Column:
     return F.substring_index(text, " ", 1)
 
 
-# Unicode white space (the White_Space property), no-break space included.
-_UNICODE_SPACE = r"\p{IsWhite_Space}"
+# Up to the first Unicode white space (no-break space included) after any leading one.
+_FIRST_WORD = r"^\p{IsWhite_Space}*(\P{IsWhite_Space}*)"
 
 
 def normalized_word(text: Column) -> Column:
@@ -84,9 +90,7 @@ def normalized_word(text: Column) -> Column:
     stripped, the rest is cut before its first white-space character and
     upper-cased by Unicode rules; '' when nothing is left.
     """
-    stripped = F.regexp_replace(text, rf"^{_UNICODE_SPACE}+|{_UNICODE_SPACE}+\z", "")
-    word = F.regexp_extract(stripped, r"^\P{IsWhite_Space}*", 0)
-    return F.upper(word)
+    return F.upper(F.regexp_extract(text, _FIRST_WORD, 1))
 
 
 def merchant_word(text: Column) -> Column:
@@ -95,7 +99,7 @@ def merchant_word(text: Column) -> Column:
     'MÖBELHOF', ' möbelhof' and 'Moebelhof' are all 'moebelhof'; an umlaut may
     also be its vowel followed by a combining diaeresis.
     """
-    word = F.lower(F.regexp_extract(text, r"^\p{IsWhite_Space}*(\P{IsWhite_Space}*)", 1))
+    word = F.lower(F.regexp_extract(text, _FIRST_WORD, 1))
     for letter, combined in (("a", "ä"), ("o", "ö"), ("u", "ü")):
         word = F.regexp_replace(word, f"{combined}|{letter}\u0308", f"{letter}e")
     return F.replace(word, F.lit("ß"), F.lit("ss"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kontoflow.functions.ledger_fields import (
     comma_cents,
+    dated_amount,
     field,
     first_word,
     is_ddmmyyyy,
@@ -52,23 +53,23 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         field(F.col("_fields"), 2).alias("value_date"),
         field(F.col("_fields"), 3).alias("amount"),
     ).drop("_fields")
-    date_ok = is_ddmmyyyy(F.col("booking_date"))
-    cents = comma_cents(F.col("amount"))
     reason = (
         F.when(F.col(line_col).rlike(_BLANK), F.lit("blank"))
         .when(F.col("n_fields") < 4, F.lit("short"))
-        .when(~date_ok, F.lit("date"))
-        .when(cents.isNull(), F.lit("amount"))
+        .when(~is_ddmmyyyy(F.col("booking_date")), F.lit("date"))
+        .when(comma_cents(F.col("amount")).isNull(), F.lit("amount"))
     )
+    # Spark filters on these two before it splits lines, and repeats what they are made of for
+    # each condition. So they read the line once, not its fields.
+    cents = comma_cents(dated_amount(F.col(line_col)))
+    is_booking = cents.isNotNull()
     booked = parse_ddmmyyyy(F.col("booking_date"))
-    # A blank line never has four fields, so validity needs no blank check.
-    is_booking = (F.col("n_fields") >= 4) & date_ok & cents.isNotNull()
     return (
         parsed.withColumn("reason", reason)
         .withColumn("is_booking", is_booking)
         .withColumn("booked", F.when(F.col("is_booking"), booked))
         .withColumn("month", month_start(F.col("booked")))
-        .withColumn("cents", F.when(F.col("is_booking"), cents))
+        .withColumn("cents", cents)
         .withColumn("category", F.when(F.col("is_booking"), first_word(F.col("text"))))
     )
 
